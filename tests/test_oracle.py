@@ -1,0 +1,36 @@
+"""The DataFrame plans return exactly what the plain SQL statements state.
+
+Run on the small and medium tables and on the copy with nulls, repeated rows
+and repeated keys.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from lapsewise import jobs
+from lapsewise.operators import churn_sql
+from tests.conftest import assert_same_rows, data_dir, duck_rows
+
+CASES = [
+    ("customer_lifetime", churn_sql.CUSTOMER_LIFETIME_SQL, ()),
+    ("order_gaps", churn_sql.ORDER_GAPS_SQL, ()),
+    ("customer_base", churn_sql.CUSTOMER_BASE_SQL, ()),
+    ("behavior_trend", churn_sql.BEHAVIOR_TREND_SQL, ()),
+    ("risk_indicators", churn_sql.RISK_INDICATORS_SQL, ()),
+    ("kpi_summary", churn_sql.KPI_SUMMARY_SQL, ()),
+    ("segment_summary", churn_sql.SEGMENT_SUMMARY_SQL, ()),
+    ("latest_profile", churn_sql.LATEST_PROFILE_SQL, ()),
+    ("customer_months", churn_sql.CUSTOMER_MONTHS_SQL, ()),
+    ("monthly_kpis", churn_sql.MONTHLY_KPIS_SQL, ()),
+    ("cohort_retention", churn_sql.COHORT_RETENTION_SQL, ()),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql,ignore", CASES, ids=[c[0] for c in CASES])
+def test_matches_sql(spark, folder, name, sql, ignore):
+    d = data_dir(folder)
+    df = getattr(jobs, name)(spark, d)
+    cols, rows = duck_rows(d, sql)
+    assert_same_rows(df, cols, rows, ignore)
