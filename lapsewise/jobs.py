@@ -11,10 +11,12 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewise.operators import cohorts, customers, ranking, reports, risk
+from lapsewise.plans import history
+from lapsewise.sources import changes, raw_exports, star, storage
 from lapsewise.sources import order_lines as ol
-from lapsewise.sources import star
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,3 +201,74 @@ def star_order_lines(spark, data_dir):
 
 def star_kpi_summary(spark, data_dir):
     return reports.kpi_summary(risk.risk_indicators(star.star_order_lines(spark, data_dir)))
+
+
+# -- loading, audits and the change feed -------------------------------------
+
+def clean_order_lines(spark, data_dir):
+    """Parses the export rows, writes the clean table and the quarantine, and reads the clean table back."""
+    raw = raw_exports.orders_raw(spark, data_dir)
+    clean_path = storage.job_table_path(spark, "clean_order_lines")
+    quarantine_path = storage.job_table_path(spark, "order_line_quarantine")
+    raw_exports.write_clean_load(raw, clean_path, quarantine_path)
+    return spark.read.parquet(clean_path).select(*raw_exports.CLEAN_COLUMNS)
+
+
+def raw_line_rejects(spark, data_dir):
+    return raw_exports.rejects_from(raw_exports.orders_raw(spark, data_dir))
+
+
+def raw_load_audit(spark, data_dir):
+    return raw_exports.load_audit_from(raw_exports.orders_raw(spark, data_dir))
+
+
+def order_line_violations(spark, data_dir):
+    return ol.line_violations(_lines(spark, data_dir))
+
+
+def repeated_lines(spark, data_dir):
+    return ol.repeated_line_ids(_lines(spark, data_dir))
+
+
+def _current_lines(spark, data_dir):
+    return changes.apply_changes(_lines(spark, data_dir), changes.order_line_changes(spark, data_dir))
+
+
+def apply_order_line_changes(spark, data_dir):
+    """Maintains the current-lines table: a bucketed start from the loaded lines, then a merge of the feed."""
+    path = storage.job_table_path(spark, "current_order_lines")
+    changes.write_current_lines(_lines(spark, data_dir), path)
+    changes.merge_changes(spark, path, changes.order_line_changes(spark, data_dir))
+    return changes.read_current_lines(spark, path)
+
+
+def current_kpi_summary(spark, data_dir):
+    return reports.kpi_summary(risk.risk_indicators(_current_lines(spark, data_dir)))
+
+
+def restatement_impact(spark, data_dir):
+    return history.restatement_impact(_lines(spark, data_dir), _current_lines(spark, data_dir))
+
+
+def monthly_kpis_as_loaded(spark, data_dir, loaded_before: str = "2024-07-01 00:00:00"):
+    lines = _lines(spark, data_dir)
+    cutoff = F.to_timestamp(F.lit(loaded_before))
+    return cohorts.monthly_kpis(lines.where(F.col("loaded_at") < cutoff))
+
+
+# -- risk through time -------------------------------------------------------
+
+def as_of_kpi_summary(spark, data_dir, as_of: _dt.date = _dt.date(2024, 6, 30)):
+    return history.as_of_kpi_summary(_lines(spark, data_dir), as_of)
+
+
+def band_migration(spark, data_dir, from_date: _dt.date = _dt.date(2024, 6, 30), to_date: _dt.date = _dt.date(2024, 12, 31)):
+    return history.band_migration(_lines(spark, data_dir), from_date, to_date)
+
+
+def risk_snapshot_history(spark, data_dir):
+    return history.risk_snapshot_history(_lines(spark, data_dir))
+
+
+def churn_rate_history(spark, data_dir):
+    return history.churn_rate_history(history.risk_snapshots(_lines(spark, data_dir)))

@@ -81,3 +81,40 @@ def analysis_date_value(lines: DataFrame):
 
 def analysis_date_of(lines: DataFrame) -> Column:
     return F.lit(analysis_date_value(lines)).cast("date")
+
+
+def line_violations(lines: DataFrame) -> DataFrame:
+    """Distinct rows lacking a customer, order or date (one row per missing column), and
+    customers recorded under more than one exact name."""
+    rows = lines.dropDuplicates(["line_id"])
+    checks = (("customer_id", "missing_customer_id"), ("order_id", "missing_order_id"), ("order_date", "missing_order_date"))
+    missing = None
+    for col, kind in checks:
+        part = rows.where(F.col(col).isNull()).select(
+            F.lit(kind).alias("kind"), F.col("line_id").cast("string").alias("subject"), F.lit(None).cast("bigint").alias("detail")
+        )
+        missing = part if missing is None else missing.unionByName(part)
+    names = (
+        lines.where(F.col("customer_id").isNotNull() & F.col("customer_name").isNotNull())
+        .select("customer_id", "customer_name").distinct()
+        .groupBy("customer_id").agg(F.count(F.lit(1)).alias("names"))
+        .where(F.col("names") > 1)
+        .select(F.lit("multiple_names").alias("kind"), F.col("customer_id").alias("subject"), F.col("names").cast("bigint").alias("detail"))
+    )
+    return missing.unionByName(names)
+
+
+def repeated_line_ids(lines: DataFrame) -> DataFrame:
+    """Line ids stored more than once, with copy counts, whether the copies are identical, and load times."""
+    per_line = lines.groupBy("line_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct(F.struct(*[F.col(c) for c in lines.columns])).alias("variants"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"),
+    )
+    return per_line.where(F.col("copies") > 1).select(
+        F.col("line_id").cast("bigint").alias("line_id"),
+        F.col("copies").cast("bigint").alias("copies"),
+        (F.col("variants") == 1).alias("identical"),
+        "first_loaded_at", "last_loaded_at",
+    )

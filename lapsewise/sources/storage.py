@@ -29,3 +29,9 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Eagerly write ``df`` to the shared checkpoint folder and return a frame reading it back."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def job_table_path(spark: SparkSession, name: str) -> str:
+    """A table location under the shared checkpoint folder, for jobs that keep a maintained table."""
+    root = ensure_checkpoint_dir(spark)
+    return root.rstrip("/") + "/lapsewise-tables/" + name
