@@ -187,15 +187,18 @@ def order_gaps(lines: DataFrame) -> DataFrame:
 
 def with_base_metrics(features: DataFrame, rules: ChurnRules = DEFAULT_RULES) -> DataFrame:
     """Adds recency, gap, deadline, inactivity ratio and frequency label to the feature table."""
-    days_since = F.datediff(F.col("analysis_date"), F.col("last_order_date"))
     gap = F.coalesce(order_gap_column(), F.lit(rules.default_gap_days).cast(MONEY))
-    return (
-        features.withColumn("customer_lifespan_days", F.datediff("last_order_date", "first_order_date"))
-        .withColumn("days_since_last_order", days_since)
-        .withColumn("avg_days_between_orders", gap.cast(MONEY))
-        .withColumn("expected_reorder_days", R.expected_reorder_days("total_orders", "avg_days_between_orders", rules))
-        .withColumn("inactivity_ratio", exact_ratio(F.col("days_since_last_order"), F.col("expected_reorder_days")))
-        .withColumn("customer_segment", R.frequency_segment("total_orders"))
+    step1 = features.withColumns({
+        "customer_lifespan_days": F.datediff("last_order_date", "first_order_date"),
+        "days_since_last_order": F.datediff(F.col("analysis_date"), F.col("last_order_date")),
+        "avg_days_between_orders": gap.cast(MONEY),
+        "customer_segment": R.frequency_segment("total_orders"),
+    })
+    step2 = step1.withColumn(
+        "expected_reorder_days", R.expected_reorder_days("total_orders", "avg_days_between_orders", rules)
+    )
+    return step2.withColumn(
+        "inactivity_ratio", exact_ratio(F.col("days_since_last_order"), F.col("expected_reorder_days"))
     )
 
 
@@ -212,23 +215,23 @@ def with_period_metrics(features: DataFrame) -> DataFrame:
     def zero_rounded(col: str) -> Column:
         return round_money(F.coalesce(F.col(col), F.lit(0)))
 
-    out = (
-        features.withColumn("sales_last_90_days", zero_rounded("sales_last_sum"))
-        .withColumn("sales_previous_90_days", zero_rounded("sales_prev_sum"))
-        .withColumn("profit_last_90_days", zero_rounded("profit_last_sum"))
-        .withColumn("profit_previous_90_days", zero_rounded("profit_prev_sum"))
-        .withColumn("sales_last_12_months", zero_rounded("sales_year_sum"))
-    )
+    out = features.withColumns({
+        "sales_last_90_days": zero_rounded("sales_last_sum"),
+        "sales_previous_90_days": zero_rounded("sales_prev_sum"),
+        "profit_last_90_days": zero_rounded("profit_last_sum"),
+        "profit_previous_90_days": zero_rounded("profit_prev_sum"),
+        "sales_last_12_months": zero_rounded("sales_year_sum"),
+    })
 
     def change(last: str, prev: str) -> Column:
         return exact_ratio(F.col(last) - F.col(prev), F.col(prev), multiplier=100)
 
-    return (
-        out.withColumn("order_change_pct", change("orders_last_90_days", "orders_previous_90_days"))
-        .withColumn("sales_change_pct", change("sales_last_90_days", "sales_previous_90_days"))
-        .withColumn("profit_change_pct", change("profit_last_90_days", "profit_previous_90_days"))
-        .withColumn("behavior_trend", R.behavior_trend())
-    )
+    return out.withColumns({
+        "order_change_pct": change("orders_last_90_days", "orders_previous_90_days"),
+        "sales_change_pct": change("sales_last_90_days", "sales_previous_90_days"),
+        "profit_change_pct": change("profit_last_90_days", "profit_previous_90_days"),
+        "behavior_trend": R.behavior_trend(),
+    })
 
 
 PERIOD_COLUMNS = (

@@ -47,22 +47,21 @@ DETAIL_COLUMNS = (
 def scored(features: DataFrame, rules: ChurnRules = DEFAULT_RULES) -> DataFrame:
     """Feature table with every base, period and risk column added (raw sums kept)."""
     out = with_period_metrics(with_base_metrics(with_lifetime(features), rules))
-    for name, component in R.SCORE_COMPONENTS:
-        out = out.withColumn(name, component())
+    out = out.withColumns({name: component() for name, component in R.SCORE_COMPONENTS})
     score = None
     for name, _ in R.SCORE_COMPONENTS:
         score = F.col(name) if score is None else score + F.col(name)
-    return (
-        out.withColumn("churn_risk_score", score.cast("int"))
-        .withColumn("churn_risk_band", R.risk_band(rules=rules))
-        .withColumn("inactivity_status", R.inactivity_status(rules=rules))
-        .withColumn("churn_flag", R.churn_flag(rules=rules))
-        .withColumn("declining_behavior_flag", R.declining_flag())
-        .withColumn("recommended_retention_action", R.retention_action(rules=rules))
-        .withColumn("analysis_date", F.col("analysis_date").cast("date"))
-        .withColumn("first_order_date", F.col("first_order_date").cast("date"))
-        .withColumn("last_order_date", F.col("last_order_date").cast("date"))
-    )
+    out = out.withColumn("churn_risk_score", score.cast("int"))
+    return out.withColumns({
+        "churn_risk_band": R.risk_band(rules=rules),
+        "inactivity_status": R.inactivity_status(rules=rules),
+        "churn_flag": R.churn_flag(rules=rules),
+        "declining_behavior_flag": R.declining_flag(),
+        "recommended_retention_action": R.retention_action(rules=rules),
+        "analysis_date": F.col("analysis_date").cast("date"),
+        "first_order_date": F.col("first_order_date").cast("date"),
+        "last_order_date": F.col("last_order_date").cast("date"),
+    })
 
 
 def risk_from_features(features: DataFrame, rules: ChurnRules = DEFAULT_RULES) -> DataFrame:
@@ -82,9 +81,7 @@ def churn_score_breakdown(lines: DataFrame, rules: ChurnRules = DEFAULT_RULES) -
 
 def detail_from_features(features: DataFrame, rules: ChurnRules = DEFAULT_RULES) -> DataFrame:
     newest = F.col("newest.newest")
-    out = scored(features, rules)
-    for c in PROFILE_FIELDS:
-        out = out.withColumn(c, newest.getField(c))
+    out = scored(features, rules).withColumns({c: newest.getField(c) for c in PROFILE_FIELDS})
     return out.select(*DETAIL_COLUMNS)
 
 
