@@ -13,9 +13,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.operators import cohorts, customers, ranking, reports, risk
-from lapsewise.plans import history
-from lapsewise.sources import changes, raw_exports, star, storage
+from lapsewise.operators import approximate, cohorts, customers, ranking, reports, risk
+from lapsewise.plans import exports, history
+from lapsewise.sources import changes, publish, raw_exports, star, storage
 from lapsewise.sources import order_lines as ol
 
 
@@ -272,3 +272,23 @@ def risk_snapshot_history(spark, data_dir):
 
 def churn_rate_history(spark, data_dir):
     return history.churn_rate_history(history.risk_snapshots(_lines(spark, data_dir)))
+
+
+# -- publishing and approximate dashboards -----------------------------------
+
+def register_churn_views(spark, data_dir, prefix: str = ""):
+    rel = exports.churn_relations(_lines(spark, data_dir))
+    return publish.register_views(spark, {name: rel[name] for name in exports.VIEW_NAMES}, prefix)
+
+
+def churn_report_export(spark, data_dir, out_dir: str | None = None):
+    out_dir = out_dir or storage.job_table_path(spark, "churn_reports")
+    return exports.export_reports(_lines(spark, data_dir), out_dir)
+
+
+def approx_monthly_active_customers(spark, data_dir):
+    return approximate.approx_monthly_active_customers(_lines(spark, data_dir))
+
+
+def approx_value_percentiles(spark, data_dir):
+    return approximate.approx_value_percentiles(customers.customer_lifetime(_lines(spark, data_dir)))

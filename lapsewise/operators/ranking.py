@@ -52,8 +52,11 @@ def value_ranks(values: DataFrame, column: str, buckets: int | None = None) -> D
     as_double = counts.select(F.col("value").cast("double").alias("v"), "value", "ties")
     cuts = as_double.approxQuantile("v", probs, 1.0 / (4 * nb)) if probs else []
     cuts = sorted({c for c in cuts if c is not None and not math.isnan(c)})
-    splits = [-math.inf] + cuts + [math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="bucket").transform(as_double)
+    if cuts:
+        splits = [-math.inf] + cuts + [math.inf]
+        bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="bucket").transform(as_double)
+    else:
+        bucketed = as_double.withColumn("bucket", F.lit(0.0))
     # One row per bucket: bounded by the number of buckets requested above.
     per_bucket = bucketed.groupBy("bucket").agg(F.sum("ties").alias("bucket_total"))
     running = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
