@@ -9,6 +9,7 @@ plan lazy; nothing is collected unless the job's purpose is to write output.
 from __future__ import annotations
 
 import datetime as _dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from lapsewise.operators import approximate, cohorts, customers, ranking, report
 from lapsewise.plans import exports, history
 from lapsewise.sources import changes, publish, raw_exports, star, storage
 from lapsewise.sources import order_lines as ol
+from lapsewise.streaming import incremental
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,3 +294,34 @@ def approx_monthly_active_customers(spark, data_dir):
 
 def approx_value_percentiles(spark, data_dir):
     return approximate.approx_value_percentiles(customers.customer_lifetime(_lines(spark, data_dir)))
+
+
+# -- streaming -----------------------------------------------------------------
+
+def _stream_dir(spark, name, data_dir):
+    import hashlib
+
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return storage.job_table_path(spark, f"{name}-{tag}")
+
+
+def stream_customer_lifetime(spark, data_dir):
+    source = os.path.join(data_dir, "order_lines.parquet")
+    return incremental.stream_customer_lifetime(spark, source, _stream_dir(spark, "stream_customer_lifetime", data_dir))
+
+
+def stream_monthly_totals(spark, data_dir):
+    source = os.path.join(data_dir, "order_lines.parquet")
+    return incremental.stream_monthly_totals(spark, source, _stream_dir(spark, "stream_monthly_totals", data_dir))
+
+
+def stream_clean_order_lines(spark, data_dir):
+    source = os.path.join(data_dir, "orders_raw.parquet")
+    clean, _ = incremental.stream_clean_order_lines(spark, source, _stream_dir(spark, "stream_clean_order_lines", data_dir))
+    return clean
+
+
+def stream_apply_changes(spark, data_dir):
+    source = os.path.join(data_dir, "order_line_changes.parquet")
+    workdir = _stream_dir(spark, "stream_apply_changes", data_dir)
+    return incremental.stream_apply_changes(spark, ol.distinct_lines(_lines(spark, data_dir)), source, workdir)

@@ -52,6 +52,11 @@ def has_keys() -> Column:
     return F.col("customer_id").isNotNull() & F.col("order_id").isNotNull() & F.col("order_date").isNotNull()
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """All columns, one row per line_id (copies share their line_id)."""
+    return lines.dropDuplicates(["line_id"])
+
+
 def keyed_lines(lines: DataFrame, columns=ANALYTIC_COLUMNS) -> DataFrame:
     """Lines with a customer, an order and an order date, pruned to ``columns`` (copies not removed)."""
     return lines.where(has_keys()).select(*[c for c in columns if c in lines.columns])
