@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.operators import approximate, cohorts, customers, ranking, reports, risk
-from lapsewise.plans import exports, history
+from lapsewise.plans import exports, history, models
 from lapsewise.sources import changes, publish, raw_exports, star, storage
 from lapsewise.sources import order_lines as ol
 from lapsewise.streaming import incremental
@@ -325,3 +325,13 @@ def stream_apply_changes(spark, data_dir):
     source = os.path.join(data_dir, "order_line_changes.parquet")
     workdir = _stream_dir(spark, "stream_apply_changes", data_dir)
     return incremental.stream_apply_changes(spark, ol.distinct_lines(_lines(spark, data_dir)), source, workdir)
+
+
+# -- learned models ------------------------------------------------------------
+
+def churn_propensity(spark, data_dir):
+    return models.churn_propensity(_lines(spark, data_dir), storage.job_table_path(spark, "churn_propensity_model"))
+
+
+def lifetime_value_forecast(spark, data_dir):
+    return models.lifetime_value_forecast(_lines(spark, data_dir), model_path=storage.job_table_path(spark, "lifetime_value_model"))
