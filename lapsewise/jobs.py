@@ -25,10 +25,6 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ol.order_lines(spark, data_dir)
 
 
-def _features(spark, data_dir, as_of=None):
-    return customers.customer_features(_lines(spark, data_dir), as_of=as_of)
-
-
 # -- customer metrics --------------------------------------------------------
 
 def analysis_date(spark, data_dir):
@@ -335,3 +331,8 @@ def churn_propensity(spark, data_dir):
 
 def lifetime_value_forecast(spark, data_dir):
     return models.lifetime_value_forecast(_lines(spark, data_dir), model_path=storage.job_table_path(spark, "lifetime_value_model"))
+
+
+def stream_risk_alerts(spark, data_dir):
+    source = os.path.join(data_dir, "order_lines.parquet")
+    return incremental.stream_risk_alerts(spark, source, _stream_dir(spark, "stream_risk_alerts", data_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.config import ChurnRules, DEFAULT_RULES
-from lapsewise.functions.numeric import MONEY, exact_ratio, rint2, round_money
+from lapsewise.functions.numeric import MONEY, exact_ratio, rint2
 
 KPI_COLUMNS = (
     "total_customers", "active_customers", "customers_to_watch", "inactive_or_churned_customers",
@@ -244,7 +244,3 @@ def retention_trend(monthly: DataFrame) -> DataFrame:
         exact_ratio(F.col("repeat_customers"), active, multiplier=100).alias("repeat_share_pct"),
         exact_ratio(F.col("reactivated_customers"), active, multiplier=100).alias("reactivated_share_pct"),
     )
-
-
-def round_sum(col) -> Column:
-    return round_money(F.sum(col))

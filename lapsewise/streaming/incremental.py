@@ -210,3 +210,57 @@ def stream_apply_changes(spark: SparkSession, lines: DataFrame, source: str, wor
 
     run_until_caught_up(feed, os.path.join(workdir, "checkpoint"), handle)
     return change_feed.read_current_lines(spark, table)
+
+
+# -- risk alerts -------------------------------------------------------------------
+
+ALERT_COLUMNS = (
+    "batch_id", "customer_id", "analysis_date", "previous_band", "churn_risk_band", "churn_risk_score",
+    "days_since_last_order", "lifetime_sales", "recommended_retention_action",
+)
+
+
+def stream_risk_alerts(spark: SparkSession, source: str, workdir: str, files_per_batch: int | None = None,
+                       buckets: int = DEFAULT_BUCKETS, rules=None) -> DataFrame:
+    """Alerts for customers whose streamed lines put them into the high or critical band.
+
+    Each batch re-scores the customers it touches, as of the latest order
+    date seen so far, and compares with the band last recorded for them. An
+    alert is written when the new band is high or critical and the recorded
+    band was not (or the customer is new); the recorded bands are then updated.
+    """
+    from lapsewise.config import DEFAULT_RULES
+    from lapsewise.operators.risk import risk_indicators
+
+    rules = rules or DEFAULT_RULES
+    schema = spark.read.parquet(source).schema
+    store, bands = os.path.join(workdir, "lines"), os.path.join(workdir, "bands")
+    alerts = os.path.join(workdir, "alerts")
+    lines = file_stream(spark, source, schema, files_per_batch).where(has_keys()).dropDuplicates(["line_id"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        touched = _store_batch(batch, batch_id, store, "customer_id", buckets)
+        if not touched:
+            return
+        stored = spark.read.parquet(store)
+        as_of = stored.agg(F.max("order_date")).first()[0]
+        customers = batch.select("customer_id").distinct()
+        history = stored.where(F.col("bucket").isin(touched)).join(customers, "customer_id", "left_semi")
+        risk = checkpointed(risk_indicators(history.drop("bucket", "batch_id"), as_of=as_of, rules=rules))
+        if _exists(spark, bands):
+            before = spark.read.parquet(bands).where(F.col("bucket").isin(touched)).select(
+                "customer_id", F.col("churn_risk_band").alias("previous_band")
+            )
+        else:
+            before = spark.createDataFrame([], "customer_id string, previous_band string")
+        high = list(rules.high_risk_bands)
+        fresh = risk.join(before, "customer_id", "left").where(
+            F.col("churn_risk_band").isin(*high) & (F.col("previous_band").isNull() | ~F.col("previous_band").isin(*high))
+        ).withColumn("batch_id", F.lit(batch_id))
+        _overwrite_partitions(fresh.select(*ALERT_COLUMNS), alerts, ["batch_id"])
+        _upsert_buckets(spark, risk.select("customer_id", "churn_risk_band"), bands, "customer_id", touched, buckets)
+
+    run_until_caught_up(lines, os.path.join(workdir, "checkpoint"), handle)
+    if not _exists(spark, alerts):
+        return spark.createDataFrame([], "batch_id int, customer_id string")
+    return spark.read.parquet(alerts).select(*ALERT_COLUMNS)

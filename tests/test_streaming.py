@@ -87,3 +87,16 @@ def test_change_feed_after_restart(spark, folder):
     )
     want = changes.apply_changes(ol.order_lines(spark, folder), changes.order_line_changes(spark, folder))
     assert as_bag(result.collect()) == as_bag(want.select(*result.columns).collect())
+
+
+def test_risk_alerts_name_high_risk_customers(spark, folder):
+    result = _feed_and_run(
+        lambda src, work: incremental.stream_risk_alerts(spark, src, work, files_per_batch=1, buckets=4),
+        os.path.join(folder, "order_lines.parquet"),
+    )
+    rows = result.collect()
+    assert rows, "some customer reaches a high band"
+    assert all(r.churn_risk_band in ("High Risk", "Critical Risk") for r in rows)
+    assert all(r.previous_band not in ("High Risk", "Critical Risk") for r in rows)
+    once_per_batch = result.groupBy("batch_id", "customer_id").count().where("count > 1").count()
+    assert once_per_batch == 0
