@@ -34,22 +34,41 @@ def _scaled_integer(value: Column, in_scale: int) -> Column:
     return (value.cast(DecimalType(38, in_scale)) * F.lit(10**in_scale)).cast(INT_DEC)
 
 
+def exact_ratio_sql(numerator: str, denominator: str, scale: int = 2, multiplier: int = 1, in_scale: int = 4) -> str:
+    """SQL text of ``exact_ratio`` for SQL operands (column names or expressions).
+
+    Uses exact integral division (``div``) on the scaled integers; the sign is
+    applied once, so each operand appears only a few times in the expression.
+    """
+    f = 10**in_scale
+    n = f"CAST(({numerator}) * {f} AS DECIMAL(38,0))"
+    d = f"CAST(({denominator}) * {f} AS DECIMAL(38,0))"
+    k = 2 * multiplier * 10**scale
+    sign = f"(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -1 ELSE 1 END)"
+    quotient = f"((abs({n}) * {k} + abs({d})) div (2 * abs({d})))"
+    body = f"CASE WHEN {d} = 0 THEN NULL ELSE {sign} * {quotient} END"
+    return f"CAST(CAST({body} AS DECIMAL(38,0)) / {10**scale} AS DECIMAL(18,{scale}))"
+
+
 def exact_ratio(numerator, denominator, scale: int = 2, multiplier: int = 1, in_scale: int = 4) -> Column:
     """``round(multiplier * numerator / denominator, scale)`` rounded half away from zero, exactly.
 
-    Both inputs may be integers or decimals with at most ``in_scale`` places.
-    Returns decimal(18, scale); null when either input is null or the denominator is 0.
+    Operands are SQL text (a column name or an expression such as
+    ``sum(sales)``), Columns, or numbers, with at most ``in_scale`` decimal
+    places. Returns decimal(18, scale); null when either operand is null or
+    the denominator is 0.
     """
+    if isinstance(numerator, (str, int)) and isinstance(denominator, (str, int)):
+        return F.expr(exact_ratio_sql(str(numerator), str(denominator), scale, multiplier, in_scale))
     n = _scaled_integer(_as_column(numerator), in_scale)
     d = _scaled_integer(_as_column(denominator), in_scale)
-    # A zero or null denominator becomes null, which every operator below propagates
-    # (no division-by-zero error, no guarded branches duplicating the inputs).
+    # A zero or null denominator becomes null, which every operator below propagates.
     abs_d = F.abs(F.nullif(d, F.lit(0).cast(INT_DEC)))
     top = F.abs(n) * F.lit(2 * multiplier * 10**scale) + abs_d
     bottom = abs_d * F.lit(2)
     quotient = ((top - top % bottom) / bottom).cast(INT_DEC)
-    signed = F.when((n < 0) != (d < 0), -quotient).otherwise(quotient)
-    return (signed / F.lit(10**scale)).cast(DecimalType(18, scale))
+    sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
+    return ((quotient * sign).cast(INT_DEC) / F.lit(10**scale)).cast(DecimalType(18, scale))
 
 
 def round_money(value) -> Column:

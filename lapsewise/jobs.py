@@ -248,10 +248,12 @@ def restatement_impact(spark, data_dir):
     return history.restatement_impact(_lines(spark, data_dir), _current_lines(spark, data_dir))
 
 
-def monthly_kpis_as_loaded(spark, data_dir, loaded_before: str = "2024-07-01 00:00:00"):
+def monthly_kpis_as_loaded(spark, data_dir, loaded_before: _dt.datetime = _dt.datetime(2024, 7, 1, tzinfo=_dt.timezone.utc)):
+    """Monthly KPIs over the lines loaded before ``loaded_before`` (an instant; naive values are read as UTC)."""
+    if loaded_before.tzinfo is None:
+        loaded_before = loaded_before.replace(tzinfo=_dt.timezone.utc)
     lines = _lines(spark, data_dir)
-    cutoff = F.to_timestamp(F.lit(loaded_before))
-    return cohorts.monthly_kpis(lines.where(F.col("loaded_at") < cutoff))
+    return cohorts.monthly_kpis(lines.where(F.col("loaded_at") < F.lit(loaded_before)))
 
 
 # -- risk through time -------------------------------------------------------

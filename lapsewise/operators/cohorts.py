@@ -125,7 +125,7 @@ def retention_from_activity(activity: DataFrame) -> DataFrame:
         "cohort_month", "activity_month", "cohort_period_month", "cohort_customers",
         F.col("active_customers").alias("retained_customers"),
         (F.col("cohort_customers") - F.col("active_customers")).cast("bigint").alias("inactive_from_cohort"),
-        exact_ratio(F.col("active_customers"), F.col("cohort_customers"), multiplier=100).alias("retention_rate_pct"),
+        exact_ratio("active_customers", "cohort_customers", multiplier=100).alias("retention_rate_pct"),
     )
 
 

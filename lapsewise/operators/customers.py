@@ -156,9 +156,9 @@ def _lifetime_columns() -> list[Column]:
         F.col("active_order_days").cast("bigint").alias("active_order_days"),
         round_money(F.col("sales_sum")).alias("lifetime_sales"),
         round_money(F.col("profit_sum")).alias("lifetime_profit"),
-        exact_ratio(F.col("sales_sum"), F.col("sales_lines")).alias("avg_line_sales"),
-        exact_ratio(F.col("sales_sum"), F.col("total_orders")).alias("avg_order_value"),
-        exact_ratio(F.col("profit_sum"), F.col("sales_sum"), multiplier=100).alias("profit_margin_pct"),
+        exact_ratio("sales_sum", "sales_lines").alias("avg_line_sales"),
+        exact_ratio("sales_sum", "total_orders").alias("avg_order_value"),
+        exact_ratio("profit_sum", "sales_sum", multiplier=100).alias("profit_margin_pct"),
     ]
 
 
@@ -173,8 +173,8 @@ def customer_lifetime(lines: DataFrame) -> DataFrame:
 
 def order_gap_column() -> Column:
     """Mean days between consecutive lines: (last - first) / (lines - 1), exact to 2 places."""
-    span = F.datediff(F.col("last_order_date"), F.col("first_order_date"))
-    return F.when(F.col("line_count") >= 2, exact_ratio(span, F.col("line_count") - 1))
+    ratio = exact_ratio("datediff(last_order_date, first_order_date)", "line_count - 1")
+    return F.when(F.col("line_count") >= 2, ratio)
 
 
 def order_gaps(lines: DataFrame) -> DataFrame:
@@ -198,7 +198,7 @@ def with_base_metrics(features: DataFrame, rules: ChurnRules = DEFAULT_RULES) ->
         "expected_reorder_days", R.expected_reorder_days("total_orders", "avg_days_between_orders", rules)
     )
     return step2.withColumn(
-        "inactivity_ratio", exact_ratio(F.col("days_since_last_order"), F.col("expected_reorder_days"))
+        "inactivity_ratio", exact_ratio("days_since_last_order", "expected_reorder_days")
     )
 
 
@@ -224,7 +224,7 @@ def with_period_metrics(features: DataFrame) -> DataFrame:
     })
 
     def change(last: str, prev: str) -> Column:
-        return exact_ratio(F.col(last) - F.col(prev), F.col(prev), multiplier=100)
+        return exact_ratio(f"{last} - {prev}", prev, multiplier=100)
 
     return out.withColumns({
         "order_change_pct": change("orders_last_90_days", "orders_previous_90_days"),

@@ -52,12 +52,12 @@ def kpi_summary(risk: DataFrame, rules: ChurnRules = DEFAULT_RULES) -> DataFrame
         F.col("total_customers").cast("bigint").alias("total_customers"),
         "active_customers", "customers_to_watch", "inactive_or_churned_customers",
         "high_risk_customers", "churned_customers",
-        exact_ratio(F.col("churned_customers"), F.col("total_customers"), multiplier=100).alias("churn_rate_pct"),
+        exact_ratio("churned_customers", "total_customers", multiplier=100).alias("churn_rate_pct"),
         F.col("sales_total").cast(MONEY).alias("total_lifetime_sales"),
         F.col("sales_high").cast(MONEY).alias("revenue_at_high_risk"),
-        exact_ratio(F.col("sales_high"), F.col("sales_total"), multiplier=100).alias("revenue_at_high_risk_pct"),
-        exact_ratio(F.col("days_total"), F.col("days_n")).alias("avg_days_since_last_order"),
-        exact_ratio(F.col("score_total"), F.col("score_n")).alias("avg_churn_risk_score"),
+        exact_ratio("sales_high", "sales_total", multiplier=100).alias("revenue_at_high_risk_pct"),
+        exact_ratio("days_total", "days_n").alias("avg_days_since_last_order"),
+        exact_ratio("score_total", "score_n").alias("avg_churn_risk_score"),
     )
 
 
@@ -70,9 +70,9 @@ def segment_summary(risk: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("customer_count"),
         _sum_money("lifetime_sales").alias("lifetime_sales"),
         _sum_money("lifetime_profit").alias("lifetime_profit"),
-        exact_ratio(F.sum("days_since_last_order"), F.count("days_since_last_order")).alias("avg_days_since_last_order"),
-        exact_ratio(F.sum("churn_risk_score"), F.count("churn_risk_score")).alias("avg_churn_risk_score"),
-        exact_ratio(F.sum("inactivity_ratio"), F.count("inactivity_ratio")).alias("avg_inactivity_ratio"),
+        exact_ratio("sum(days_since_last_order)", "count(days_since_last_order)").alias("avg_days_since_last_order"),
+        exact_ratio("sum(churn_risk_score)", "count(churn_risk_score)").alias("avg_churn_risk_score"),
+        exact_ratio("sum(inactivity_ratio)", "count(inactivity_ratio)").alias("avg_inactivity_ratio"),
     )
 
 
@@ -155,9 +155,9 @@ def risk_band_exposure(detail: DataFrame) -> DataFrame:
         "churn_risk_band",
         F.col("customer_count").cast("bigint").alias("customer_count"),
         F.col("sales").cast(MONEY).alias("lifetime_sales"),
-        exact_ratio(F.col("customer_count"), F.col("all_customers"), multiplier=100).alias("customer_share_pct"),
-        exact_ratio(F.col("sales"), F.col("all_sales"), multiplier=100).alias("revenue_share_pct"),
-        exact_ratio(F.col("days_total"), F.col("days_n")).alias("avg_days_since_last_order"),
+        exact_ratio("customer_count", "all_customers", multiplier=100).alias("customer_share_pct"),
+        exact_ratio("sales", "all_sales", multiplier=100).alias("revenue_share_pct"),
+        exact_ratio("days_total", "days_n").alias("avg_days_since_last_order"),
         "recommended_retention_action",
     )
 
@@ -167,7 +167,7 @@ def inactivity_breakdown(detail: DataFrame) -> DataFrame:
     return detail.groupBy("inactivity_status").agg(
         F.count(F.lit(1)).cast("bigint").alias("customer_count"),
         _sum_money("lifetime_sales").alias("lifetime_sales"),
-        exact_ratio(F.sum("days_since_last_order"), F.count("days_since_last_order")).alias("avg_days_since_last_order"),
+        exact_ratio("sum(days_since_last_order)", "count(days_since_last_order)").alias("avg_days_since_last_order"),
     )
 
 
@@ -222,7 +222,7 @@ def risk_by_region(detail: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("customer_count"),
         _sum_money("lifetime_sales").alias("lifetime_sales"),
         _count_if(F.col("churn_flag") == 1).alias("churned_customers"),
-        exact_ratio(F.sum("churn_risk_score"), F.count("churn_risk_score")).alias("avg_churn_risk_score"),
+        exact_ratio("sum(churn_risk_score)", "count(churn_risk_score)").alias("avg_churn_risk_score"),
     )
 
 
@@ -231,7 +231,7 @@ def frequency_mix(base: DataFrame) -> DataFrame:
     return base.groupBy("customer_segment").agg(
         F.count(F.lit(1)).cast("bigint").alias("customer_count"),
         _sum_money("lifetime_sales").alias("lifetime_sales"),
-        exact_ratio(F.sum("total_orders"), F.count("total_orders")).alias("avg_total_orders"),
+        exact_ratio("sum(total_orders)", "count(total_orders)").alias("avg_total_orders"),
     )
 
 
@@ -240,7 +240,7 @@ def retention_trend(monthly: DataFrame) -> DataFrame:
     active = F.col("active_customers")
     return monthly.select(
         "order_month", "active_customers",
-        exact_ratio(F.col("new_customers"), active, multiplier=100).alias("new_share_pct"),
-        exact_ratio(F.col("repeat_customers"), active, multiplier=100).alias("repeat_share_pct"),
-        exact_ratio(F.col("reactivated_customers"), active, multiplier=100).alias("reactivated_share_pct"),
+        exact_ratio("new_customers", "active_customers", multiplier=100).alias("new_share_pct"),
+        exact_ratio("repeat_customers", "active_customers", multiplier=100).alias("repeat_share_pct"),
+        exact_ratio("reactivated_customers", "active_customers", multiplier=100).alias("reactivated_share_pct"),
     )

@@ -44,6 +44,33 @@ def read_relation(spark: SparkSession, source: str, fmt: str = "table", **option
     return reader.load() if fmt == "jdbc" else reader.load(source)
 
 
+# The input shape the churn metrics need, with the types they expect.
+INPUT_TYPES = {
+    "order_id": None, "customer_id": None, "customer_name": "string", "order_date": "date",
+    "sales": "decimal(18,4)", "profit": "decimal(18,4)", "segment": "string", "region": "string",
+    "state": "string", "city": "string",
+}
+
+
+def as_order_lines(table: DataFrame, columns: dict[str, str], line_id: str | None = None) -> DataFrame:
+    """Presents any transaction table as order lines: ``columns`` maps each input column name to a source column.
+
+    Ids pass through with their own type (string or integer); the other
+    columns are cast to the input types. ``line_id`` names a unique row id when
+    the table has one, so repeated loads of a row are counted once.
+    """
+    missing = [c for c in INPUT_TYPES if c not in columns]
+    if missing:
+        raise ValueError(f"no source column given for {missing}")
+    cols = []
+    if line_id is not None:
+        cols.append(F.col(line_id).alias("line_id"))
+    for name, kind in INPUT_TYPES.items():
+        src = F.col(columns[name])
+        cols.append((src if kind is None else src.cast(kind)).alias(name))
+    return table.select(*cols)
+
+
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_lines")
 

@@ -52,7 +52,7 @@ def test_band_migration_counts_customers(spark, odd_lines):
 
 def test_monthly_kpis_as_loaded_law(spark):
     d = data_dir("sf0.01")
-    everything = jobs.monthly_kpis_as_loaded(spark, d, "2100-01-01 00:00:00").collect()
+    everything = jobs.monthly_kpis_as_loaded(spark, d, dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)).collect()
     assert as_bag(everything) == as_bag(jobs.monthly_kpis(spark, d).collect())
 
 
@@ -62,3 +62,17 @@ def test_kpis_match_segment_summary(spark):
     seg = jobs.segment_summary(spark, d).agg(F.sum("customer_count"), F.sum("lifetime_sales")).first()
     assert seg[0] == kpi.total_customers and seg[1] == kpi.total_lifetime_sales
     assert jobs.churned_customers(spark, d).count() == kpi.churned_customers
+
+
+def test_load_cutoff_is_an_instant(spark):
+    d = data_dir("odd")
+    lines = ol.order_lines(spark, d)
+    cut = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+    before = lines.where(F.col("loaded_at") < F.lit(cut)).count()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = jobs.monthly_kpis_as_loaded(spark, d).agg(F.sum("total_orders")).first()[0]
+        again = lines.where(F.col("loaded_at") < F.lit(cut)).count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == again and got is not None
