@@ -134,12 +134,15 @@ def customer_features(
         F.max("newest").alias("newest"),
     )
     # Distinct (customer, day) pairs need no de-duplication of copies: they are
-    # taken from the keyed lines with a map-side distinct before the shuffle.
+    # taken from the keyed lines with a map-side distinct, so this branch
+    # shuffles at most one row per (customer, day) and task.
     days = (
         keyed_lines(lines, ("customer_id", "order_date")).distinct()
         .groupBy("customer_id").agg(F.count(F.lit(1)).alias("active_order_days"))
     )
-    return customers.join(days, "customer_id").withColumn("analysis_date", d.cast("date"))
+    # Every customer has at least one day, so the left join keeps the same rows and lets
+    # Catalyst drop this branch whenever active_order_days is not used.
+    return customers.join(days, "customer_id", "left").withColumn("analysis_date", d.cast("date"))
 
 
 # ---------------------------------------------------------------------------
