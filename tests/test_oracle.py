@@ -1,7 +1,7 @@
 """The DataFrame plans return exactly what the plain SQL statements state.
 
-Run on the small and medium tables and on the copy with nulls, repeated rows
-and repeated keys.
+Run on the medium tables and on the copy with nulls, repeated rows and
+repeated keys.
 """
 
 from __future__ import annotations
@@ -12,25 +12,26 @@ from lapsewise import jobs
 from lapsewise.operators import churn_sql
 from tests.conftest import assert_same_rows, data_dir, duck_rows
 
-CASES = [
-    ("customer_lifetime", churn_sql.CUSTOMER_LIFETIME_SQL, ()),
-    ("order_gaps", churn_sql.ORDER_GAPS_SQL, ()),
-    ("customer_base", churn_sql.CUSTOMER_BASE_SQL, ()),
-    ("behavior_trend", churn_sql.BEHAVIOR_TREND_SQL, ()),
-    ("risk_indicators", churn_sql.RISK_INDICATORS_SQL, ()),
-    ("kpi_summary", churn_sql.KPI_SUMMARY_SQL, ()),
-    ("segment_summary", churn_sql.SEGMENT_SUMMARY_SQL, ()),
-    ("latest_profile", churn_sql.LATEST_PROFILE_SQL, ()),
-    ("customer_months", churn_sql.CUSTOMER_MONTHS_SQL, ()),
-    ("monthly_kpis", churn_sql.MONTHLY_KPIS_SQL, ()),
-    ("cohort_retention", churn_sql.COHORT_RETENTION_SQL, ()),
+STAR_TABLES = ("lineitem", "orders", "part", "customer", "nation", "region")
+
+NAMES = [
+    "analysis_date", "order_sequence", "order_totals", "customer_lifetime", "order_gaps", "customer_base",
+    "period_activity", "behavior_trend", "risk_indicators", "churn_score_breakdown", "latest_profile",
+    "customer_detail", "value_percentiles", "kpi_summary", "segment_summary", "critical_customers",
+    "top_revenue_at_risk", "top_at_risk", "churned_customers", "declining_customers", "risk_by_region",
+    "frequency_mix", "inactivity_breakdown", "risk_band_exposure", "customer_months", "customer_month_history",
+    "monthly_kpis", "reactivation_events", "retention_trend", "first_purchase", "monthly_activity",
+    "cohort_sizes", "cohort_activity", "cohort_retention", "as_of_kpi_summary", "monthly_kpis_as_loaded",
+    "repeated_lines", "order_line_violations", "star_order_lines", "star_kpi_summary",
 ]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name,sql,ignore", CASES, ids=[c[0] for c in CASES])
-def test_matches_sql(spark, folder, name, sql, ignore):
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_sql(spark, folder, name):
     d = data_dir(folder)
+    sql = getattr(churn_sql, name.upper() + "_SQL")
+    tables = STAR_TABLES if name.startswith("star_") else ("order_lines",)
     df = getattr(jobs, name)(spark, d)
-    cols, rows = duck_rows(d, sql)
-    assert_same_rows(df, cols, rows, ignore)
+    cols, rows = duck_rows(d, sql, tables)
+    assert_same_rows(df, cols, rows)
