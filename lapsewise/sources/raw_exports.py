@@ -9,6 +9,7 @@ choice is an ordinary ``max`` aggregate over a struct, with a partial phase.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, StringType, StructField, StructType
@@ -88,28 +89,56 @@ def parse_quantity(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("int"))
 
 
+def _date_parts(text: Column):
+    """(year, month, day) as ints from M/D/YYYY or YYYY-MM-DD text; nulls otherwise."""
+    us, iso = text.rlike(_US_DATE), text.rlike(_ISO_DATE)
+
+    def part(pattern: str, i: int) -> Column:
+        return F.regexp_extract(text, pattern, i).try_cast("int")
+
+    y = F.when(us, part(_US_DATE, 3)).when(iso, part(_ISO_DATE, 1))
+    m = F.when(us, part(_US_DATE, 1)).when(iso, part(_ISO_DATE, 2))
+    d = F.when(us, part(_US_DATE, 2)).when(iso, part(_ISO_DATE, 3))
+    return y, m, d
+
+
 def with_validation(raw: DataFrame) -> DataFrame:
-    """Adds parsed typed columns and ``reason``, the first failed check (null when accepted)."""
-    row_id = field("row_id")
-    line_id = F.when(row_id.rlike(_INTEGER), row_id.try_cast("bigint"))
-    parsed = raw.select(
+    """Adds parsed typed columns and ``reason``, the first failed check (null when accepted).
+
+    Three projections: trimmed fields (``_t_<field>``), then parsed values,
+    then the reason. Each field is trimmed and each date split once, which
+    keeps the generated code small.
+    """
+    trimmed = raw.select("*", *[field(c).alias(f"_t_{c}") for c in RAW_TEXT_FIELDS])
+
+    def t(name: str) -> Column:
+        return F.col(f"_t_{name}")
+
+    oy, om, od = _date_parts(t("order_date"))
+    sy, sm, sd = _date_parts(t("ship_date"))
+    parts = trimmed.select(
+        "*",
+        F.when(t("row_id").rlike(_INTEGER), t("row_id").try_cast("bigint")).alias("_line_id"),
+        oy.alias("_oy"), om.alias("_om"), od.alias("_od"),
+        sy.alias("_sy"), sm.alias("_sm"), sd.alias("_sd"),
+        parse_money(t("sales")).alias("_sales"),
+        parse_money(t("profit")).alias("_profit"),
+        parse_quantity(t("quantity")).alias("_quantity"),
+        parse_discount(t("discount")).alias("_discount"),
+    )
+    parsed = parts.select(
         "*",
-        line_id.alias("_line_id"),
-        parse_date(field("order_date")).alias("_order_date"),
-        parse_date(field("ship_date")).alias("_ship_date"),
-        parse_money(field("sales")).alias("_sales"),
-        parse_money(field("profit")).alias("_profit"),
-        parse_quantity(field("quantity")).alias("_quantity"),
-        parse_discount(field("discount")).alias("_discount"),
+        _calendar_date(F.col("_oy"), F.col("_om"), F.col("_od")).alias("_order_date"),
+        _calendar_date(F.col("_sy"), F.col("_sm"), F.col("_sd")).alias("_ship_date"),
     )
 
     def bad(text: str, value: str) -> Column:
-        return field(text).isNotNull() & F.col(value).isNull()
+        return t(text).isNotNull() & F.col(value).isNull()
 
     reason = (
         F.when(F.col("_line_id").isNull(), F.lit(REJECT_REASONS[0]))
-        .when(field("order_id").isNull(), F.lit(REJECT_REASONS[1]))
-        .when(field("customer_id").isNull(), F.lit(REJECT_REASONS[2]))
+        .when(t("order_id").isNull(), F.lit(REJECT_REASONS[1]))
+        .when(t("customer_id").isNull(), F.lit(REJECT_REASONS[2]))
         .when(F.col("_order_date").isNull(), F.lit(REJECT_REASONS[3]))
         .when(bad("sales", "_sales"), F.lit(REJECT_REASONS[4]))
         .when(bad("profit", "_profit"), F.lit(REJECT_REASONS[5]))
@@ -122,22 +151,22 @@ def with_validation(raw: DataFrame) -> DataFrame:
 def _typed_line() -> list[Column]:
     return [
         F.col("_line_id").alias("line_id"),
-        field("order_id").alias("order_id"),
+        F.col("_t_order_id").alias("order_id"),
         F.col("_order_date").alias("order_date"),
         F.col("_ship_date").alias("ship_date"),
-        field("ship_mode").alias("ship_mode"),
-        F.upper(field("customer_id")).alias("customer_id"),
-        field("customer_name").alias("customer_name"),
-        field("segment").alias("segment"),
-        field("country").alias("country"),
-        field("region").alias("region"),
-        field("state").alias("state"),
-        field("city").alias("city"),
-        field("postal_code").alias("postal_code"),
-        field("product_id").alias("product_id"),
-        field("category").alias("category"),
-        field("sub_category").alias("sub_category"),
-        field("product_name").alias("product_name"),
+        F.col("_t_ship_mode").alias("ship_mode"),
+        F.upper(F.col("_t_customer_id")).alias("customer_id"),
+        F.col("_t_customer_name").alias("customer_name"),
+        F.col("_t_segment").alias("segment"),
+        F.col("_t_country").alias("country"),
+        F.col("_t_region").alias("region"),
+        F.col("_t_state").alias("state"),
+        F.col("_t_city").alias("city"),
+        F.col("_t_postal_code").alias("postal_code"),
+        F.col("_t_product_id").alias("product_id"),
+        F.col("_t_category").alias("category"),
+        F.col("_t_sub_category").alias("sub_category"),
+        F.col("_t_product_name").alias("product_name"),
         F.col("_quantity").alias("quantity"),
         F.round(F.col("_discount"), 2).try_cast(DecimalType(4, 2)).alias("discount"),
         F.round(F.col("_sales"), 4).try_cast(DecimalType(18, 4)).alias("sales"),
@@ -146,18 +175,19 @@ def _typed_line() -> list[Column]:
     ]
 
 
-def clean_lines_from(raw: DataFrame) -> DataFrame:
+def clean_lines_from(raw: DataFrame, validated: DataFrame | None = None) -> DataFrame:
     """Accepted rows, typed, one per line_id: the row with the greatest (file_name, line_no) wins."""
-    accepted = with_validation(raw).where(F.col("reason").isNull())
+    checked = validated if validated is not None else with_validation(raw)
+    accepted = checked.where(F.col("reason").isNull())
     typed = accepted.select(F.col("file_name").alias("_file"), F.col("line_no").alias("_line_no"), *_typed_line())
     payload = [c for c in CLEAN_COLUMNS if c != "line_id"]
     best = typed.groupBy("line_id").agg(F.max(F.struct("_file", "_line_no", *payload)).alias("kept"))
     return best.select("line_id", *[F.col("kept").getField(c).alias(c) for c in payload])
 
 
-def rejects_from(raw: DataFrame) -> DataFrame:
+def rejects_from(raw: DataFrame, validated: DataFrame | None = None) -> DataFrame:
     """One row per rejected (file_name, line_no) with the stored row_id and the first failed check."""
-    checked = with_validation(raw).where(F.col("reason").isNotNull())
+    checked = (validated if validated is not None else with_validation(raw)).where(F.col("reason").isNotNull())
     return checked.groupBy("file_name", "line_no").agg(
         F.first("row_id").alias("row_id"), F.first("reason").alias("reason")
     )
@@ -199,20 +229,18 @@ def load_audit_from(raw: DataFrame) -> DataFrame:
     )
 
 
-def write_clean_load(raw: DataFrame, clean_path: str, quarantine_path: str) -> dict:
+def write_clean_load(raw: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Writes the clean order-line table and the quarantine table, replacing earlier versions.
 
-    Both come from the same validated input; returns the row counts written.
+    Rows are parsed and validated once; both tables come from that one pass
+    (kept with persist, so a lost executor recomputes only its partitions).
     """
-    clean = clean_lines_from(raw)
-    rejects = rejects_from(raw)
-    clean.write.mode("overwrite").parquet(clean_path)
-    rejects.write.mode("overwrite").parquet(quarantine_path)
-    spark = raw.sparkSession
-    return {
-        "clean_rows": spark.read.parquet(clean_path).count(),
-        "rejected_rows": spark.read.parquet(quarantine_path).count(),
-    }
+    validated = with_validation(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean_lines_from(raw, validated).write.mode("overwrite").parquet(clean_path)
+        rejects_from(raw, validated).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        validated.unpersist()
 
 
 def orders_raw(spark: SparkSession, data_dir: str) -> DataFrame:
