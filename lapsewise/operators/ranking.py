@@ -35,29 +35,36 @@ def _bucket_count(spark, requested: int | None) -> int:
     return max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def value_ranks(values: DataFrame, column: str, buckets: int | None = None) -> DataFrame:
+def split_points(values: DataFrame, columns, buckets: int | None = None) -> dict:
+    """Approximate quantile cut points of each column, from one aggregate pass (bounded by ``buckets``)."""
+    nb = _bucket_count(values.sparkSession, buckets)
+    probs = [i / nb for i in range(1, nb)]
+    if not probs:
+        return {c: [] for c in columns}
+    accuracy = max(10_000, 4 * nb)
+    row = values.agg(*[F.percentile_approx(F.col(c).cast("double"), probs, accuracy).alias(c) for c in columns]).first()
+    return {c: sorted({v for v in (row[c] or []) if v is not None and not math.isnan(v)}) for c in columns}
+
+
+def value_ranks(values: DataFrame, column: str, buckets: int | None = None, cuts=None) -> DataFrame:
     """For each distinct non-null value of ``column``: how many values lie below it, its ties, and n.
 
     Returns (value, ties, below, n) with ``value`` of the column's type.
     """
-    spark = values.sparkSession
+    if cuts is None:
+        cuts = split_points(values, [column], buckets)[column]
     counts = (
         values.where(F.col(column).isNotNull())
         .groupBy(F.col(column).alias("value"))
         .agg(F.count(F.lit(1)).alias("ties"))
     )
-    counts = checkpointed(counts)
-    nb = _bucket_count(spark, buckets)
-    probs = [i / nb for i in range(1, nb)]
     as_double = counts.select(F.col("value").cast("double").alias("v"), "value", "ties")
-    cuts = as_double.approxQuantile("v", probs, 1.0 / (4 * nb)) if probs else []
-    cuts = sorted({c for c in cuts if c is not None and not math.isnan(c)})
     if cuts:
-        splits = [-math.inf] + cuts + [math.inf]
+        splits = [-math.inf] + list(cuts) + [math.inf]
         bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="bucket").transform(as_double)
     else:
         bucketed = as_double.withColumn("bucket", F.lit(0.0))
-    # One row per bucket: bounded by the number of buckets requested above.
+    # One row per bucket: bounded by the number of cut points.
     per_bucket = bucketed.groupBy("bucket").agg(F.sum("ties").alias("bucket_total"))
     running = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = per_bucket.select(
@@ -73,25 +80,33 @@ def value_ranks(values: DataFrame, column: str, buckets: int | None = None) -> D
     )
 
 
-def percentile_of(values: DataFrame, column: str, out: str, buckets: int | None = None) -> DataFrame:
+def percentile_of(values: DataFrame, column: str, out: str, buckets: int | None = None, cuts=None) -> DataFrame:
     """Adds ``out``: (values below + (ties + 1) / 2) / n, null for a null value."""
-    ranks = value_ranks(values, column, buckets)
+    ranks = value_ranks(values, column, buckets, cuts)
     pct = (F.col("below") + (F.col("ties") + F.lit(1)) / F.lit(2.0)) / F.col("n")
     table = ranks.select(F.col("value").alias(f"_{out}_value"), pct.cast("double").alias(out))
     return values.join(table, values[column] == table[f"_{out}_value"], "left").drop(f"_{out}_value")
 
 
-def value_percentiles_from(customers: DataFrame, buckets: int | None = None) -> DataFrame:
-    base = checkpointed(customers.select("customer_id", "lifetime_sales", "lifetime_profit"))
-    with_sales = percentile_of(base, "lifetime_sales", "sales_percentile", buckets)
-    with_both = percentile_of(with_sales, "lifetime_profit", "profit_percentile", buckets)
+def value_percentiles_from(customers: DataFrame, buckets: int | None = None, materialize: bool = True) -> DataFrame:
+    """Tie-averaged percentiles of lifetime sales and profit over all customers.
+
+    The customer table is read several times (quantile sampling, counts, the
+    final join), so it is checkpointed first unless the caller already did.
+    """
+    base = customers.select("customer_id", "lifetime_sales", "lifetime_profit")
+    if materialize:
+        base = checkpointed(base)
+    cuts = split_points(base, ["lifetime_sales", "lifetime_profit"], buckets)
+    with_sales = percentile_of(base, "lifetime_sales", "sales_percentile", buckets, cuts["lifetime_sales"])
+    with_both = percentile_of(with_sales, "lifetime_profit", "profit_percentile", buckets, cuts["lifetime_profit"])
     return with_both.select("customer_id", "sales_percentile", "profit_percentile")
 
 
 def priority_from_detail(detail: DataFrame, rules: ChurnRules = DEFAULT_RULES, buckets: int | None = None) -> DataFrame:
     """Customer detail plus priority score, dense rank and tier, ordered for outreach."""
     detail = checkpointed(detail)
-    pct = value_percentiles_from(detail, buckets)
+    pct = value_percentiles_from(detail, buckets, materialize=False)
     joined = detail.join(pct, "customer_id", "left")
     score = (
         F.coalesce(F.col("churn_risk_score").cast("double"), F.lit(0.0)) * F.lit(rules.priority_risk_weight)
