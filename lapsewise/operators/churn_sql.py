@@ -423,3 +423,101 @@ JOIN region r ON n.n_regionkey = r.r_regionkey"""
 STAR_KPI_SUMMARY_SQL = (
     "WITH " + _customer_ctes(_valid_cte(source=STAR_ORDER_LINES_SQL)) + " " + _kpi_select()
 )
+
+
+_LINE_COLUMNS = (
+    "line_id, order_id, order_date, ship_date, ship_mode, customer_id, customer_name, segment, country, region, "
+    "state, city, postal_code, product_id, category, sub_category, product_name, quantity, discount, sales, profit"
+)
+
+APPLY_ORDER_LINE_CHANGES_SQL = f"""
+WITH l AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY loaded_at DESC) AS rn
+                   FROM (SELECT DISTINCT * FROM order_lines)) WHERE rn = 1
+),
+c AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY changed_at DESC, change_id DESC) AS rn
+                   FROM (SELECT DISTINCT * FROM order_line_changes)) WHERE rn = 1
+),
+merged AS (
+    SELECT {", ".join(f"CASE WHEN c.op IS NOT NULL THEN c.{x} ELSE l.{x} END AS {x}" for x in _LINE_COLUMNS.split(", ") if x != "line_id")},
+           coalesce(c.line_id, l.line_id) AS line_id,
+           CASE WHEN c.op IS NOT NULL THEN c.changed_at ELSE l.loaded_at END AS loaded_at, c.op AS op
+    FROM l FULL OUTER JOIN c ON l.line_id = c.line_id
+)
+SELECT {_LINE_COLUMNS}, loaded_at FROM merged WHERE op IS NULL OR op <> 'D'"""
+
+CURRENT_KPI_SUMMARY_SQL = "WITH " + _customer_ctes(_valid_cte(source=APPLY_ORDER_LINE_CHANGES_SQL)) + " " + _kpi_select()
+
+
+def _risk_subquery(valid_cte: str, columns: str) -> str:
+    return f"(WITH {_customer_ctes(valid_cte)} SELECT {columns} FROM risk)"
+
+
+RESTATEMENT_IMPACT_SQL = f"""
+SELECT coalesce(b.customer_id, a.customer_id) AS customer_id, b.band AS band_before, a.band AS band_after,
+       b.score AS score_before, a.score AS score_after, b.sales AS lifetime_sales_before, a.sales AS lifetime_sales_after
+FROM {_risk_subquery(VALID_LINES_CTE, "customer_id, churn_risk_band AS band, churn_risk_score AS score, lifetime_sales AS sales")} b
+FULL OUTER JOIN {_risk_subquery(_valid_cte(source=APPLY_ORDER_LINE_CHANGES_SQL), "customer_id, churn_risk_band AS band, churn_risk_score AS score, lifetime_sales AS sales")} a
+ON b.customer_id = a.customer_id
+WHERE b.band IS DISTINCT FROM a.band"""
+
+
+def _as_of_cte(day: str) -> str:
+    return _valid_cte(where=f"order_date <= DATE '{day}'", analysis=f"DATE '{day}'")
+
+
+BAND_MIGRATION_SQL = f"""
+SELECT f.churn_risk_band AS from_band, t.churn_risk_band AS to_band, count(*) AS customers
+FROM {_risk_subquery(_as_of_cte("2024-12-31"), "customer_id, churn_risk_band")} t
+LEFT JOIN {_risk_subquery(_as_of_cte("2024-06-30"), "customer_id, churn_risk_band")} f ON f.customer_id = t.customer_id
+GROUP BY 1, 2"""
+
+_PRIORITY_CTES = _DETAIL_CTES + """,
+pct AS (
+    SELECT d.*,
+       CASE WHEN lifetime_sales IS NULL THEN NULL ELSE
+         (rank() OVER (PARTITION BY lifetime_sales IS NULL ORDER BY lifetime_sales) - 1
+          + (count(*) OVER (PARTITION BY lifetime_sales) + 1) / 2.0) / count(lifetime_sales) OVER () END AS sp,
+       CASE WHEN lifetime_profit IS NULL THEN NULL ELSE
+         (rank() OVER (PARTITION BY lifetime_profit IS NULL ORDER BY lifetime_profit) - 1
+          + (count(*) OVER (PARTITION BY lifetime_profit) + 1) / 2.0) / count(lifetime_profit) OVER () END AS pp
+    FROM detail d
+),
+scored_priority AS (
+    SELECT * EXCLUDE (sp, pp),
+           round_even((coalesce(churn_risk_score, 0)::DOUBLE * 0.55::DOUBLE + coalesce(sp, 0) * 30.0
+                       + coalesce(pp, 0) * 15.0) * 100, 0) / 100 AS retention_priority_score
+    FROM pct
+),
+ranked AS (
+    SELECT *, dense_rank() OVER (ORDER BY retention_priority_score DESC)::INTEGER AS retention_priority_rank
+    FROM scored_priority
+),
+priority AS (
+    SELECT *, CASE WHEN retention_priority_rank <= 25 THEN 'Top 25' WHEN retention_priority_rank <= 75 THEN 'Next 50'
+                   ELSE 'Long Tail' END AS priority_group
+    FROM ranked
+)"""
+
+PRIORITY_LIST_SQL = f"WITH {_PRIORITY_CTES} SELECT * FROM priority"
+
+TOP_PRIORITIES_SQL = f"""WITH {_PRIORITY_CTES}
+SELECT retention_priority_rank, customer_id, customer_name, churn_risk_band, inactivity_status,
+       days_since_last_order, lifetime_sales, recommended_retention_action
+FROM priority ORDER BY retention_priority_rank, lifetime_sales DESC NULLS LAST, customer_id LIMIT 10"""
+
+PRIORITY_GROUP_SUMMARY_SQL = f"""WITH {_PRIORITY_CTES}
+SELECT priority_group, count(*) AS customer_count, count(DISTINCT retention_priority_rank) AS distinct_ranks,
+       sum(lifetime_sales)::DECIMAL(18,2) AS lifetime_sales, avg(retention_priority_score) AS avg_priority_score
+FROM priority GROUP BY priority_group"""
+
+ACTION_SUMMARY_SQL = f"""WITH {_PRIORITY_CTES}
+SELECT recommended_retention_action, count(DISTINCT customer_id) AS customer_count,
+       round_even(sum(lifetime_sales)::DOUBLE * 100, 0) / 100 AS lifetime_sales,
+       round_even(sum(lifetime_profit)::DOUBLE * 100, 0) / 100 AS lifetime_profit,
+       round_even(avg(churn_risk_score::DOUBLE) * 100, 0) / 100 AS avg_churn_risk_score,
+       round_even(avg(days_since_last_order::DOUBLE) * 100, 0) / 100 AS avg_days_since_last_order
+FROM priority GROUP BY recommended_retention_action"""
+
+SEGMENTS_BY_RISK_SQL = SEGMENT_SUMMARY_SQL

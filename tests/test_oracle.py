@@ -23,7 +23,10 @@ NAMES = [
     "monthly_kpis", "reactivation_events", "retention_trend", "first_purchase", "monthly_activity",
     "cohort_sizes", "cohort_activity", "cohort_retention", "as_of_kpi_summary", "monthly_kpis_as_loaded",
     "repeated_lines", "order_line_violations", "star_order_lines", "star_kpi_summary",
+    "apply_order_line_changes", "current_kpi_summary", "restatement_impact", "band_migration",
+    "priority_list", "top_priorities", "priority_group_summary", "action_summary", "segments_by_risk",
 ]
+CHANGE_JOBS = {"apply_order_line_changes", "current_kpi_summary", "restatement_impact"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -32,6 +35,8 @@ def test_matches_sql(spark, folder, name):
     d = data_dir(folder)
     sql = getattr(churn_sql, name.upper() + "_SQL")
     tables = STAR_TABLES if name.startswith("star_") else ("order_lines",)
+    if name in CHANGE_JOBS:
+        tables = ("order_lines", "order_line_changes")
     df = getattr(jobs, name)(spark, d)
     cols, rows = duck_rows(d, sql, tables)
     assert_same_rows(df, cols, rows)
