@@ -1,22 +1,24 @@
 """Structured Streaming versions of the load, the change feed and the customer metrics.
 
-All four jobs follow one pattern, chosen so that a stop at any point and a
-restart give the same final tables as one batch run over the whole input:
-
-* the source is a file stream with a declared schema; progress lives in the
-  query's checkpoint folder;
-* where copies of a row may arrive in different batches, Spark's own
-  ``dropDuplicates`` on the row key keeps each key's first arrival (its state
-  is part of the checkpoint);
-* ``foreachBatch`` writes the batch's rows into a store partitioned by
-  (key bucket, batch_id), overwriting only that batch's partitions, so a batch
-  replayed after a failure replaces its own earlier attempt;
-* it then recomputes only the keys the batch touched (months, customers,
-  line ids) and overwrites only their partitions of the result table.
-
-Each stored table is read and rewritten only in the partitions a batch
-touches; intermediate results are checkpointed before a partition they were
-read from is overwritten.
+Every job reads a file stream with a declared schema, keeps its progress in
+the query's checkpoint folder, and gives the same final tables as one batch
+run over the whole input, however the input is split and wherever it stops.
+
+* Customer lifetime and monthly totals are streaming aggregates in update
+  mode. Each distinct count has its own ``dropDuplicates`` on the counted
+  pair (customer and order, customer and day, month and customer, ...), so
+  Spark's checkpointed state store decides exactly once what is new; no batch
+  re-reads history. Each batch upserts the changed keys' current values into
+  a table partitioned by key bucket, which a replayed batch simply repeats.
+* Export ingestion and risk alerts need whole rows: each batch's rows go into
+  a store partitioned by (key bucket, batch_id), overwriting only that batch's
+  partitions, and only the touched keys are recomputed and rewritten.
+* The change feed is merged into the bucketed current-lines table, keeping
+  the (changed_at, change_id) that produced each row, so late and repeated
+  events never overwrite newer ones.
+
+Intermediate results are checkpointed before a partition they were read from
+is overwritten.
 """
 
 from __future__ import annotations
@@ -29,7 +31,6 @@ from pyspark.sql.types import StructType
 
 from lapsewise.functions import rules as R
 from lapsewise.functions.numeric import round_money
-from lapsewise.operators.customers import customer_lifetime
 from lapsewise.sources import changes as change_feed
 from lapsewise.sources import raw_exports
 from lapsewise.sources.order_lines import has_keys
@@ -108,55 +109,102 @@ def _upsert_buckets(spark: SparkSession, fresh: DataFrame, table: str, key: str,
 
 # -- order lines ---------------------------------------------------------------
 
-def stream_customer_lifetime(spark: SparkSession, source: str, workdir: str, files_per_batch: int | None = None,
-                             buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Keeps customer lifetime metrics current as order lines arrive; returns the customer table."""
-    schema = spark.read.parquet(source).schema
-    store, table = os.path.join(workdir, "lines"), os.path.join(workdir, "customers")
-    lines = file_stream(spark, source, schema, files_per_batch).where(has_keys()).dropDuplicates(["line_id"])
-
+def _run_keyed_aggregate(spark: SparkSession, aggregated: DataFrame, key: str, table: str, checkpoint: str,
+                         buckets: int) -> None:
+    """Runs an update-mode streaming aggregate; each batch upserts the changed keys' current values."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = _store_batch(batch, batch_id, store, "customer_id", buckets)
-        if not touched:
-            return
-        customers = batch.select("customer_id").distinct()
-        history = spark.read.parquet(store).where(F.col("bucket").isin(touched)).join(customers, "customer_id", "left_semi")
-        _upsert_buckets(spark, customer_lifetime(history.drop("bucket", "batch_id")), table, "customer_id", touched, buckets)
+        fresh = checkpointed(batch)
+        touched = [r[0] for r in fresh.select(_bucket(key, buckets)).distinct().collect()]
+        if touched:
+            _upsert_buckets(spark, fresh, table, key, touched, buckets)
 
-    run_until_caught_up(lines, os.path.join(workdir, "checkpoint"), handle)
-    return spark.read.parquet(table).drop("bucket")
+    query = (
+        aggregated.writeStream.outputMode("update").foreachBatch(handle)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
 
 
-def _month_totals(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("order_month").agg(
-        F.count_distinct("customer_id").cast("bigint").alias("active_customers"),
-        F.count_distinct("order_id").cast("bigint").alias("total_orders"),
-        round_money(F.sum("sales")).alias("total_sales"),
-        round_money(F.sum("profit")).alias("total_profit"),
+def _distinct_count_stream(lines: DataFrame, group: str, item: str, name: str) -> DataFrame:
+    """Distinct ``item`` values per ``group``: Spark's state store keeps each pair's first arrival."""
+    return lines.select(group, item).dropDuplicates([group, item]).groupBy(group).agg(
+        F.count(F.lit(1)).alias(name)
     )
 
 
-def stream_monthly_totals(spark: SparkSession, source: str, workdir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Running monthly totals over streamed order lines; late lines update their own month."""
+def stream_customer_lifetime(spark: SparkSession, source: str, workdir: str, files_per_batch: int | None = None,
+                             buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Keeps customer lifetime metrics current as order lines arrive; returns the customer table.
+
+    Three streaming aggregates, each exact and restart-safe through its
+    checkpointed state: line sums over lines de-duplicated by line_id, and
+    distinct orders and distinct order days over (customer, order) and
+    (customer, day) pairs. Each writes its changed customers in update mode.
+    """
+    from lapsewise.operators.customers import lifetime_from_features
+
     schema = spark.read.parquet(source).schema
-    store, table = os.path.join(workdir, "lines"), os.path.join(workdir, "months")
-    lines = (
-        file_stream(spark, source, schema, files_per_batch).where(has_keys()).dropDuplicates(["line_id"])
-        .select("line_id", "customer_id", "order_id", "sales", "profit", R.month_start("order_date").alias("order_month"))
+
+    def lines():
+        return file_stream(spark, source, schema, files_per_batch).where(has_keys())
+
+    sums = lines().dropDuplicates(["line_id"]).groupBy("customer_id").agg(
+        F.min("customer_name").alias("customer_name"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("sales").alias("sales_sum"),
+        F.count("sales").alias("sales_lines"),
+        F.sum("profit").alias("profit_sum"),
     )
+    parts = {
+        "sums": sums,
+        "orders": _distinct_count_stream(lines(), "customer_id", "order_id", "total_orders"),
+        "days": _distinct_count_stream(lines(), "customer_id", "order_date", "active_order_days"),
+    }
+    for name, agg in parts.items():
+        _run_keyed_aggregate(spark, agg, "customer_id", os.path.join(workdir, name),
+                             os.path.join(workdir, "checkpoint", name), buckets)
+    tables = {name: spark.read.parquet(os.path.join(workdir, name)).drop("bucket") for name in parts}
+    features = tables["sums"].join(tables["orders"], "customer_id").join(tables["days"], "customer_id")
+    return lifetime_from_features(features)
+
+
+def stream_monthly_totals(spark: SparkSession, source: str, workdir: str, files_per_batch: int | None = None,
+                          buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Running monthly totals over streamed order lines; a late line updates its own month.
+
+    Exact sums over lines de-duplicated by line_id, and distinct customers and
+    orders per month, each kept in the stream's checkpointed state.
+    """
+    schema = spark.read.parquet(source).schema
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = checkpointed(batch.withColumn("batch_id", F.lit(batch_id)))
-        months = [r[0] for r in rows.select("order_month").distinct().collect()]
-        if not months:
-            return
-        _overwrite_partitions(rows, store, ["order_month", "batch_id"])
-        touched = spark.read.parquet(store).where(F.col("order_month").isin(months))
-        _overwrite_partitions(checkpointed(_month_totals(touched)), table, ["order_month"])
+    def lines():
+        return (
+            file_stream(spark, source, schema, files_per_batch).where(has_keys())
+            .withColumn("order_month", R.month_start("order_date"))
+        )
 
-    run_until_caught_up(lines, os.path.join(workdir, "checkpoint"), handle)
-    out = spark.read.parquet(table)
-    return out.select("order_month", "active_customers", "total_orders", "total_sales", "total_profit")
+    sums = lines().dropDuplicates(["line_id"]).groupBy("order_month").agg(
+        F.sum("sales").alias("sales"), F.sum("profit").alias("profit")
+    )
+    parts = {
+        "sums": sums,
+        "customers": _distinct_count_stream(lines(), "order_month", "customer_id", "active_customers"),
+        "orders": _distinct_count_stream(lines(), "order_month", "order_id", "total_orders"),
+    }
+    for name, agg in parts.items():
+        _run_keyed_aggregate(spark, agg, "order_month", os.path.join(workdir, name),
+                             os.path.join(workdir, "checkpoint", name), buckets)
+    t = {name: spark.read.parquet(os.path.join(workdir, name)).drop("bucket") for name in parts}
+    joined = t["sums"].join(t["customers"], "order_month").join(t["orders"], "order_month")
+    return joined.select(
+        "order_month",
+        F.col("active_customers").cast("bigint").alias("active_customers"),
+        F.col("total_orders").cast("bigint").alias("total_orders"),
+        round_money(F.col("sales")).alias("total_sales"),
+        round_money(F.col("profit")).alias("total_profit"),
+    )
 
 
 # -- export rows -----------------------------------------------------------------
