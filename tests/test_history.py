@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapsewise import jobs
 from lapsewise.plans import history
-from lapsewise.operators import reports, risk
+from lapsewise.operators import risk
 from lapsewise.sources import order_lines as ol
 from tests.conftest import as_bag, data_dir
 
