@@ -19,9 +19,10 @@ from lapsewise.operators.customers import order_pieces
 from lapsewise.sources.order_lines import valid_lines
 
 
-def customer_months(lines: DataFrame, valid: DataFrame | None = None) -> DataFrame:
+def customer_months(lines: DataFrame, valid: DataFrame | None = None, pieces: DataFrame | None = None) -> DataFrame:
     """Per customer and calendar month: distinct orders and rounded sales and profit."""
-    pieces = order_pieces(valid if valid is not None else valid_lines(lines))
+    if pieces is None:
+        pieces = order_pieces(valid if valid is not None else valid_lines(lines))
     per_order_month = pieces.groupBy("customer_id", "order_id", R.month_start("order_date").alias("order_month")).agg(
         F.sum("sales").alias("sales"), F.sum("profit").alias("profit")
     )

@@ -87,7 +87,21 @@ def customer_features(
         d = analysis_date_of(lines)
     if valid is None:
         valid = valid_lines(lines)
-    pieces = order_pieces(valid).withColumn("age", F.datediff(d, F.col("order_date")))
+    # Distinct (customer, day) pairs need no de-duplication of copies: they are
+    # taken from the keyed lines with a map-side distinct, so this branch
+    # shuffles at most one row per (customer, day) and task.
+    days = keyed_lines(lines, ("customer_id", "order_date")).distinct()
+    return features_from_pieces(order_pieces(valid), d, rules, days)
+
+
+def features_from_pieces(pieces: DataFrame, d: Column, rules: ChurnRules = DEFAULT_RULES,
+                         days: DataFrame | None = None) -> DataFrame:
+    """Customer aggregates from order pieces, measured back from the analysis date ``d``.
+
+    ``days`` holds distinct (customer_id, order_date) pairs; by default they
+    are taken from the pieces themselves.
+    """
+    pieces = pieces.withColumn("age", F.datediff(d, F.col("order_date")))
     in_last, in_prev, in_year = _window_flags(F.col("age"), rules)
 
     def flag(cond: Column) -> Column:
@@ -133,16 +147,12 @@ def customer_features(
         F.sum("sales_year").alias("sales_year_sum"),
         F.max("newest").alias("newest"),
     )
-    # Distinct (customer, day) pairs need no de-duplication of copies: they are
-    # taken from the keyed lines with a map-side distinct, so this branch
-    # shuffles at most one row per (customer, day) and task.
-    days = (
-        keyed_lines(lines, ("customer_id", "order_date")).distinct()
-        .groupBy("customer_id").agg(F.count(F.lit(1)).alias("active_order_days"))
-    )
+    if days is None:
+        days = pieces.select("customer_id", "order_date").distinct()
+    day_counts = days.groupBy("customer_id").agg(F.count(F.lit(1)).alias("active_order_days"))
     # Every customer has at least one day, so the left join keeps the same rows and lets
     # Catalyst drop this branch whenever active_order_days is not used.
-    return customers.join(days, "customer_id", "left").withColumn("analysis_date", d.cast("date"))
+    return customers.join(day_counts, "customer_id", "left").withColumn("analysis_date", d.cast("date"))
 
 
 # ---------------------------------------------------------------------------

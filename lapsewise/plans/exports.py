@@ -1,9 +1,9 @@
 """The dashboard export: seven churn reports from one consistent snapshot of the input.
 
-The customer detail and the customer-month history are computed once and
-checkpointed; every report is then derived from those two tables, so all
-seven reflect the same read of the order lines and the raw lines are scanned
-only for these two intermediates.
+The valid lines are read once and rolled up to order pieces, which are
+checkpointed; the analysis date, the customer table and the customer-month
+history all derive from that one snapshot (the latter two checkpointed in
+turn), so all seven reports reflect the same read of the order lines.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.config import ChurnRules, DEFAULT_RULES
 from lapsewise.operators import cohorts, ranking, reports
-from lapsewise.operators.customers import customer_features
+from lapsewise.operators.customers import features_from_pieces, order_pieces
 from lapsewise.operators.risk import DETAIL_COLUMNS, RISK_COLUMNS, scored
 from lapsewise.sources.order_lines import valid_lines
 from lapsewise.sources.publish import export_csv, read_csv_report
@@ -36,13 +36,15 @@ def churn_relations(lines: DataFrame, rules: ChurnRules = DEFAULT_RULES) -> dict
     """The nine derived relations, sharing one checkpointed customer table and one month table."""
     from lapsewise.operators.customers import CUSTOMER_BASE_COLUMNS, PERIOD_COLUMNS, TREND_COLUMNS, PROFILE_FIELDS
 
-    valid = valid_lines(lines)
-    features = customer_features(lines, rules=rules, valid=valid)
+    # One read of the input: every relation below derives from these pieces.
+    pieces = checkpointed(order_pieces(valid_lines(lines)))
+    d = F.lit(pieces.agg(F.max("order_date")).first()[0]).cast("date")
+    features = features_from_pieces(pieces, d, rules)
     newest = F.col("newest.newest")
     wide = scored(features, rules).withColumns({c: newest.getField(c) for c in PROFILE_FIELDS})
     keep = sorted(set(CUSTOMER_BASE_COLUMNS) | set(TREND_COLUMNS) | set(RISK_COLUMNS) | set(DETAIL_COLUMNS))
     customers = checkpointed(wide.select(*keep))
-    history = checkpointed(cohorts.month_history(cohorts.customer_months(lines, valid=valid)))
+    history = checkpointed(cohorts.month_history(cohorts.customer_months(lines, pieces=pieces)))
     risk = customers.select(*RISK_COLUMNS)
     return {
         "customer_base": customers.select(*CUSTOMER_BASE_COLUMNS),
