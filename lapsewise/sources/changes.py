@@ -1,9 +1,10 @@
 """Applying the order-line change feed (inserts, updates, deletes) to the loaded lines.
 
 For each line the latest change by (changed_at, change_id) decides: a delete
-removes the line, an insert or update replaces every column. Picking the
-latest change is a ``max`` over a struct keyed by line_id; a line has only a
-few changes, so the shuffle on line_id is balanced.
+removes the line, an insert or update replaces every column. The latest
+change and the latest loaded copy are picked with a row_number window per
+line_id; a line has only a few copies and changes, so the shuffle on line_id
+is balanced and unused columns are pruned before it.
 
 ``merge_changes`` maintains a stored current-lines table the same way without
 rewriting it: the table is partitioned into hash buckets of line_id, and only
@@ -13,7 +14,7 @@ the buckets that a batch of changes touches are read, merged and overwritten
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewise.sources.order_lines import ORDER_LINE_COLUMNS, read_table
@@ -25,24 +26,21 @@ DEFAULT_BUCKETS = 64
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
-    """The deciding change per line_id: greatest (changed_at, change_id); copies collapse."""
-    best = changes.groupBy("line_id").agg(
-        F.max(F.struct("changed_at", "change_id", "op", *CHANGE_PAYLOAD)).alias("c")
-    )
-    return best.select(
-        "line_id",
-        F.col("c.changed_at").alias("changed_at"),
-        F.col("c.change_id").alias("change_id"),
-        F.col("c.op").alias("op"),
-        *[F.col("c").getField(p).alias(p) for p in CHANGE_PAYLOAD],
-    )
+    """The deciding change per line_id: greatest (changed_at, change_id); copies collapse.
+
+    A line has only a few changes, so the window's groups are small, and
+    columns the caller does not use are pruned before the shuffle.
+    """
+    order = Window.partitionBy("line_id").orderBy(F.col("changed_at").desc(), F.col("change_id").desc())
+    ranked = changes.withColumn("_rank", F.row_number().over(order))
+    return ranked.where(F.col("_rank") == 1).select("line_id", "changed_at", "change_id", "op", *CHANGE_PAYLOAD)
 
 
 def current_loaded_lines(lines: DataFrame) -> DataFrame:
     """One row per line_id of the loaded lines; among differing rows the latest loaded_at counts."""
-    payload = [c for c in ORDER_LINE_COLUMNS if c not in ("line_id", "loaded_at")]
-    best = lines.groupBy("line_id").agg(F.max(F.struct("loaded_at", *payload)).alias("r"))
-    return best.select("line_id", *[F.col("r").getField(c).alias(c) for c in payload], F.col("r.loaded_at").alias("loaded_at"))
+    order = Window.partitionBy("line_id").orderBy(F.col("loaded_at").desc())
+    ranked = lines.withColumn("_rank", F.row_number().over(order))
+    return ranked.where(F.col("_rank") == 1).select(*ORDER_LINE_COLUMNS)
 
 
 def apply_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
