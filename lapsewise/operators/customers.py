@@ -198,53 +198,77 @@ def order_gaps(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_base_metrics(features: DataFrame, rules: ChurnRules = DEFAULT_RULES) -> DataFrame:
-    """Adds recency, gap, deadline, inactivity ratio and frequency label to the feature table."""
+def lifetime_money_columns() -> dict[str, Column]:
+    """Rounded lifetime money and averages from the raw sums."""
+    return {
+        "lifetime_sales": round_money(F.col("sales_sum")),
+        "lifetime_profit": round_money(F.col("profit_sum")),
+        "avg_line_sales": exact_ratio("sales_sum", "sales_lines"),
+        "avg_order_value": exact_ratio("sales_sum", "total_orders"),
+        "profit_margin_pct": exact_ratio("profit_sum", "sales_sum", multiplier=100),
+    }
+
+
+def base_columns(rules: ChurnRules = DEFAULT_RULES) -> dict[str, Column]:
+    """Recency, span, mean gap and frequency label from the raw aggregates."""
     gap = F.coalesce(order_gap_column(), F.lit(rules.default_gap_days).cast(MONEY))
-    step1 = features.withColumns({
+    return {
         "customer_lifespan_days": F.datediff("last_order_date", "first_order_date"),
         "days_since_last_order": F.datediff(F.col("analysis_date"), F.col("last_order_date")),
         "avg_days_between_orders": gap.cast(MONEY),
         "customer_segment": R.frequency_segment("total_orders"),
-    })
-    step2 = step1.withColumn(
-        "expected_reorder_days", R.expected_reorder_days("total_orders", "avg_days_between_orders", rules)
-    )
-    return step2.withColumn(
-        "inactivity_ratio", exact_ratio("days_since_last_order", "expected_reorder_days")
-    )
+    }
 
 
-CUSTOMER_BASE_COLUMNS = (
-    "customer_id", "customer_name", "analysis_date", "first_order_date", "last_order_date",
-    "customer_lifespan_days", "days_since_last_order", "total_orders", "active_order_days",
-    "lifetime_sales", "lifetime_profit", "avg_line_sales", "avg_order_value", "profit_margin_pct",
-    "avg_days_between_orders", "expected_reorder_days", "inactivity_ratio", "customer_segment",
-)
-
-
-def with_period_metrics(features: DataFrame) -> DataFrame:
-    """Adds rounded period sums, percent changes and the behaviour trend."""
+def period_sum_columns() -> dict[str, Column]:
+    """Period sums rounded to 2 places, 0 for an empty period."""
     def zero_rounded(col: str) -> Column:
         return round_money(F.coalesce(F.col(col), F.lit(0)))
 
-    out = features.withColumns({
+    return {
         "sales_last_90_days": zero_rounded("sales_last_sum"),
         "sales_previous_90_days": zero_rounded("sales_prev_sum"),
         "profit_last_90_days": zero_rounded("profit_last_sum"),
         "profit_previous_90_days": zero_rounded("profit_prev_sum"),
         "sales_last_12_months": zero_rounded("sales_year_sum"),
-    })
+    }
+
 
+def period_change_columns() -> dict[str, Column]:
+    """Percent changes between the two periods and the behaviour trend, from the rounded sums."""
     def change(last: str, prev: str) -> Column:
         return exact_ratio(f"{last} - {prev}", prev, multiplier=100)
 
-    return out.withColumns({
+    return {
         "order_change_pct": change("orders_last_90_days", "orders_previous_90_days"),
         "sales_change_pct": change("sales_last_90_days", "sales_previous_90_days"),
         "profit_change_pct": change("profit_last_90_days", "profit_previous_90_days"),
         "behavior_trend": R.behavior_trend(),
-    })
+    }
+
+
+def with_base_metrics(features: DataFrame, rules: ChurnRules = DEFAULT_RULES) -> DataFrame:
+    """Adds recency, gap, deadline, inactivity ratio and frequency label to the feature table."""
+    step1 = features.withColumns(base_columns(rules))
+    step2 = step1.withColumn(
+        "expected_reorder_days", R.expected_reorder_days("total_orders", "avg_days_between_orders", rules)
+    )
+    return step2.withColumn(
+        "inactivity_ratio", exact_ratio("days_since_last_order", "expected_reorder_days")
+    )
+
+
+CUSTOMER_BASE_COLUMNS = (
+    "customer_id", "customer_name", "analysis_date", "first_order_date", "last_order_date",
+    "customer_lifespan_days", "days_since_last_order", "total_orders", "active_order_days",
+    "lifetime_sales", "lifetime_profit", "avg_line_sales", "avg_order_value", "profit_margin_pct",
+    "avg_days_between_orders", "expected_reorder_days", "inactivity_ratio", "customer_segment",
+)
+
+
+def with_period_metrics(features: DataFrame) -> DataFrame:
+    """Adds rounded period sums, percent changes and the behaviour trend."""
+    return features.withColumns(period_sum_columns()).withColumns(period_change_columns())
 
 
 PERIOD_COLUMNS = (
@@ -257,7 +281,7 @@ TREND_COLUMNS = PERIOD_COLUMNS + ("order_change_pct", "sales_change_pct", "profi
 
 def with_lifetime(features: DataFrame) -> DataFrame:
     """Feature table plus the rounded lifetime money columns (raw sums stay for later rules)."""
-    return features.select("*", *_lifetime_columns()[6:])
+    return features.withColumns(lifetime_money_columns())
 
 
 def base_from_features(features: DataFrame, rules: ChurnRules = DEFAULT_RULES) -> DataFrame:

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from lapsewise.config import ChurnRules, DEFAULT_RULES
 from lapsewise.functions import rules as R
+from lapsewise.functions.numeric import exact_ratio
 from lapsewise.operators.customers import (
     PROFILE_FIELDS,
+    base_columns,
     customer_features,
-    with_base_metrics,
-    with_lifetime,
-    with_period_metrics,
+    lifetime_money_columns,
+    period_change_columns,
+    period_sum_columns,
 )
 
 RISK_COLUMNS = (
@@ -45,14 +47,29 @@ DETAIL_COLUMNS = (
 
 
 def scored(features: DataFrame, rules: ChurnRules = DEFAULT_RULES) -> DataFrame:
-    """Feature table with every base, period and risk column added (raw sums kept)."""
-    out = with_period_metrics(with_base_metrics(with_lifetime(features), rules))
-    out = out.withColumns({name: component() for name, component in R.SCORE_COMPONENTS})
+    """Feature table with every base, period and risk column added (raw sums kept).
+
+    Columns are added in five projections, one per level of dependency, so
+    the plan is analysed a handful of times rather than once per column.
+    """
+    level1 = features.withColumns({
+        **lifetime_money_columns(),
+        **base_columns(rules),
+        **period_sum_columns(),
+    })
+    level2 = level1.withColumns({
+        "expected_reorder_days": R.expected_reorder_days("total_orders", "avg_days_between_orders", rules),
+        **period_change_columns(),
+    })
+    level3 = level2.withColumns({
+        "inactivity_ratio": exact_ratio("days_since_last_order", "expected_reorder_days"),
+        **{name: component() for name, component in R.SCORE_COMPONENTS},
+    })
     score = None
     for name, _ in R.SCORE_COMPONENTS:
         score = F.col(name) if score is None else score + F.col(name)
-    out = out.withColumn("churn_risk_score", score.cast("int"))
-    return out.withColumns({
+    level4 = level3.withColumn("churn_risk_score", score.cast("int"))
+    return level4.withColumns({
         "churn_risk_band": R.risk_band(rules=rules),
         "inactivity_status": R.inactivity_status(rules=rules),
         "churn_flag": R.churn_flag(rules=rules),
