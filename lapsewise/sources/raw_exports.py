@@ -148,7 +148,8 @@ def with_validation(raw: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
-def _typed_line() -> list[Column]:
+def typed_line_columns() -> list[Column]:
+    """Typed order-line columns of validated rows (line_id first, then the clean-table columns)."""
     return [
         F.col("_line_id").alias("line_id"),
         F.col("_t_order_id").alias("order_id"),
@@ -179,7 +180,7 @@ def clean_lines_from(raw: DataFrame, validated: DataFrame | None = None) -> Data
     """Accepted rows, typed, one per line_id: the row with the greatest (file_name, line_no) wins."""
     checked = validated if validated is not None else with_validation(raw)
     accepted = checked.where(F.col("reason").isNull())
-    typed = accepted.select(F.col("file_name").alias("_file"), F.col("line_no").alias("_line_no"), *_typed_line())
+    typed = accepted.select(F.col("file_name").alias("_file"), F.col("line_no").alias("_line_no"), *typed_line_columns())
     payload = [c for c in CLEAN_COLUMNS if c != "line_id"]
     best = typed.groupBy("line_id").agg(F.max(F.struct("_file", "_line_no", *payload)).alias("kept"))
     return best.select("line_id", *[F.col("kept").getField(c).alias(c) for c in payload])

@@ -10,9 +10,11 @@ run over the whole input, however the input is split and wherever it stops.
   Spark's checkpointed state store decides exactly once what is new; no batch
   re-reads history. Each batch upserts the changed keys' current values into
   a table partitioned by key bucket, which a replayed batch simply repeats.
-* Export ingestion and risk alerts need whole rows: each batch's rows go into
-  a store partitioned by (key bucket, batch_id), overwriting only that batch's
-  partitions, and only the touched keys are recomputed and rewritten.
+* Export ingestion keeps the winning row per line_id in an update-mode
+  aggregate, and writes each rejected row once through a de-duplicated stream.
+* Risk alerts need whole customer histories: each batch's rows go into a
+  store partitioned by (key bucket, batch_id), overwriting only that batch's
+  partitions, and only the touched customers are re-scored.
 * The change feed is merged into the bucketed current-lines table, keeping
   the (changed_at, change_id) that produced each row, so late and repeated
   events never overwrite newer ones.
@@ -211,30 +213,39 @@ def stream_monthly_totals(spark: SparkSession, source: str, workdir: str, files_
 
 def stream_clean_order_lines(spark: SparkSession, source: str, workdir: str, files_per_batch: int | None = None,
                              buckets: int = DEFAULT_BUCKETS) -> tuple[DataFrame, DataFrame]:
-    """Ingests export rows into the clean table and the quarantine; returns (clean, quarantine)."""
-    store, table = os.path.join(workdir, "accepted"), os.path.join(workdir, "clean")
-    quarantine = os.path.join(workdir, "quarantine")
-    raw = file_stream(spark, source, raw_exports.RAW_SCHEMA, files_per_batch).dropDuplicates(["file_name", "line_no"])
+    """Ingests export rows into the clean table and the quarantine; returns (clean, quarantine).
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = checkpointed(raw_exports.with_validation(batch))
-        rejects = checked.where(F.col("reason").isNotNull()).select(
-            "file_name", "line_no", "row_id", "reason", F.lit(batch_id).alias("batch_id")
-        )
-        _overwrite_partitions(rejects, quarantine, ["batch_id"])
-        accepted = checked.where(F.col("reason").isNull()).select(*raw_exports.RAW_SCHEMA.fieldNames(), "_line_id")
-        touched = _store_batch(accepted, batch_id, store, "_line_id", buckets)
-        if not touched:
-            return
-        ids = accepted.select("_line_id").distinct()
-        rows = spark.read.parquet(store).where(F.col("bucket").isin(touched)).join(ids, "_line_id", "left_semi")
-        fresh = raw_exports.clean_lines_from(rows.select(*raw_exports.RAW_SCHEMA.fieldNames()))
-        _upsert_buckets(spark, fresh, table, "line_id", touched, buckets)
-
-    run_until_caught_up(raw, os.path.join(workdir, "checkpoint"), handle)
-    clean = spark.read.parquet(table).select(*raw_exports.CLEAN_COLUMNS)
-    rejected = spark.read.parquet(quarantine).drop("batch_id")
-    return clean, rejected
+    Two streaming queries over the same files. Accepted rows feed an
+    update-mode aggregate keeping, per line_id, the row with the greatest
+    (file_name, line_no); its changed lines are upserted by line bucket.
+    Rejected rows pass a ``dropDuplicates`` on (file_name, line_no) and are
+    written once each, per batch.
+    """
+    table, quarantine = os.path.join(workdir, "clean"), os.path.join(workdir, "quarantine")
+    payload = [c for c in raw_exports.CLEAN_COLUMNS if c != "line_id"]
+
+    def rows():
+        return raw_exports.with_validation(file_stream(spark, source, raw_exports.RAW_SCHEMA, files_per_batch))
+
+    accepted = rows().where(F.col("reason").isNull()).select(
+        F.col("file_name").alias("_file"), F.col("line_no").alias("_line_no"), *raw_exports.typed_line_columns()
+    )
+    kept = accepted.groupBy("line_id").agg(F.max(F.struct("_file", "_line_no", *payload)).alias("kept"))
+    clean = kept.select("line_id", *[F.col("kept").getField(c).alias(c) for c in payload])
+    _run_keyed_aggregate(spark, clean, "line_id", table, os.path.join(workdir, "checkpoint", "clean"), buckets)
+
+    rejects = (
+        rows().where(F.col("reason").isNotNull()).select("file_name", "line_no", "row_id", "reason")
+        .dropDuplicates(["file_name", "line_no"])
+    )
+
+    def write_rejects(batch: DataFrame, batch_id: int) -> None:
+        _overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)), quarantine, ["batch_id"])
+
+    run_until_caught_up(rejects, os.path.join(workdir, "checkpoint", "quarantine"), write_rejects)
+    clean_rows = spark.read.parquet(table).select(*raw_exports.CLEAN_COLUMNS)
+    rejected = spark.read.parquet(quarantine).drop("batch_id") if _exists(spark, quarantine) else None
+    return clean_rows, rejected
 
 
 # -- change feed -------------------------------------------------------------------
