@@ -159,24 +159,21 @@ def features_from_pieces(pieces: DataFrame, d: Column, rules: ChurnRules = DEFAU
 # Projections of the feature table.
 # ---------------------------------------------------------------------------
 
-def _lifetime_columns() -> list[Column]:
-    return [
-        F.col("customer_id"),
-        F.col("customer_name"),
-        F.col("first_order_date").cast("date").alias("first_order_date"),
-        F.col("last_order_date").cast("date").alias("last_order_date"),
-        F.col("total_orders").cast("bigint").alias("total_orders"),
-        F.col("active_order_days").cast("bigint").alias("active_order_days"),
-        round_money(F.col("sales_sum")).alias("lifetime_sales"),
-        round_money(F.col("profit_sum")).alias("lifetime_profit"),
-        exact_ratio("sales_sum", "sales_lines").alias("avg_line_sales"),
-        exact_ratio("sales_sum", "total_orders").alias("avg_order_value"),
-        exact_ratio("profit_sum", "sales_sum", multiplier=100).alias("profit_margin_pct"),
-    ]
+LIFETIME_COLUMNS = (
+    "customer_id", "customer_name", "first_order_date", "last_order_date", "total_orders", "active_order_days",
+    "lifetime_sales", "lifetime_profit", "avg_line_sales", "avg_order_value", "profit_margin_pct",
+)
 
 
 def lifetime_from_features(features: DataFrame) -> DataFrame:
-    return features.select(*_lifetime_columns())
+    typed = features.withColumns({
+        "first_order_date": F.col("first_order_date").cast("date"),
+        "last_order_date": F.col("last_order_date").cast("date"),
+        "total_orders": F.col("total_orders").cast("bigint"),
+        "active_order_days": F.col("active_order_days").cast("bigint"),
+        **lifetime_money_columns(),
+    })
+    return typed.select(*LIFETIME_COLUMNS)
 
 
 def customer_lifetime(lines: DataFrame) -> DataFrame:
