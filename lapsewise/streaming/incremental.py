@@ -12,9 +12,10 @@ run over the whole input, however the input is split and wherever it stops.
   a table partitioned by key bucket, which a replayed batch simply repeats.
 * Export ingestion keeps the winning row per line_id in an update-mode
   aggregate, and writes each rejected row once through a de-duplicated stream.
-* Risk alerts need whole customer histories: each batch's rows go into a
-  store partitioned by (key bucket, batch_id), overwriting only that batch's
-  partitions, and only the touched customers are re-scored.
+* Risk alerts union three de-duplicated branches (new lines, new orders, new
+  days), so lifetime figures are sums of per-batch partials; touched
+  customers are re-scored from those partials plus the last six months of
+  lines, never from their whole history.
 * The change feed is merged into the bucketed current-lines table, keeping
   the (changed_at, change_id) that produced each row, so late and repeated
   events never overwrite newer ones.
@@ -283,29 +284,97 @@ def stream_risk_alerts(spark: SparkSession, source: str, workdir: str, files_per
                        buckets: int = DEFAULT_BUCKETS, rules=None) -> DataFrame:
     """Alerts for customers whose streamed lines put them into the high or critical band.
 
-    Each batch re-scores the customers it touches, as of the latest order
-    date seen so far, and compares with the band last recorded for them. An
-    alert is written when the new band is high or critical and the recorded
-    band was not (or the customer is new); the recorded bands are then updated.
+    One query unions three de-duplicated branches of the stream: new lines (by
+    line_id), new orders (by customer and order) and new order days (by
+    customer and day), so every lifetime figure is a sum of per-batch
+    partials. Each batch stores its partials and its lines, then re-scores the
+    customers it touched as of the latest order date seen: lifetime figures
+    from their partials (one row per batch they appeared in), period figures
+    from stored lines of the last six months only. An alert is written when
+    the new band is high or critical and the band last recorded for the
+    customer was not (or the customer is new); the recorded bands are updated.
     """
     from lapsewise.config import DEFAULT_RULES
-    from lapsewise.operators.risk import risk_indicators
+    from lapsewise.operators.risk import RISK_COLUMNS, scored
 
     rules = rules or DEFAULT_RULES
     schema = spark.read.parquet(source).schema
-    store, bands = os.path.join(workdir, "lines"), os.path.join(workdir, "bands")
-    alerts = os.path.join(workdir, "alerts")
-    lines = file_stream(spark, source, schema, files_per_batch).where(has_keys()).dropDuplicates(["line_id"])
+    partials_path, recent_path = os.path.join(workdir, "partials"), os.path.join(workdir, "recent")
+    marks_path, bands, alerts = os.path.join(workdir, "marks"), os.path.join(workdir, "bands"), os.path.join(workdir, "alerts")
+    keyed = file_stream(spark, source, schema, files_per_batch).where(has_keys())
+    cols = ["customer_id", "order_id", "order_date", "sales", "profit", "customer_name"]
+
+    def branch(df: DataFrame, kind: str) -> DataFrame:
+        return df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in cols], F.lit(kind).alias("kind"))
+
+    events = (
+        branch(keyed.dropDuplicates(["line_id"]).select(*cols), "line")
+        .unionByName(branch(keyed.select("customer_id", "order_id").dropDuplicates(["customer_id", "order_id"]), "order"))
+        .unionByName(branch(keyed.select("customer_id", "order_date").dropDuplicates(["customer_id", "order_date"]), "day"))
+    )
+    schema_cast = {"order_date": "date", "sales": "decimal(18,4)", "profit": "decimal(18,4)",
+                   "customer_name": "string", "order_id": "string"}
+    events = events.select("customer_id", "kind", *[F.col(c).cast(t).alias(c) for c, t in schema_cast.items()])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = _store_batch(batch, batch_id, store, "customer_id", buckets)
+        ev = checkpointed(batch)
+        line = F.col("kind") == "line"
+        partial = ev.groupBy("customer_id").agg(
+            F.min(F.when(line, F.col("order_date"))).alias("first_order_date"),
+            F.max(F.when(line, F.col("order_date"))).alias("last_order_date"),
+            F.count(F.when(line, 1)).alias("line_count"),
+            F.sum(F.when(line, F.col("sales"))).alias("sales_sum"),
+            F.count(F.when(line, F.col("sales"))).alias("sales_lines"),
+            F.sum(F.when(line, F.col("profit"))).alias("profit_sum"),
+            F.min(F.when(line, F.col("customer_name"))).alias("customer_name"),
+            F.count(F.when(F.col("kind") == "order", 1)).alias("new_orders"),
+            F.count(F.when(F.col("kind") == "day", 1)).alias("new_days"),
+        )
+        touched = _store_batch(partial, batch_id, partials_path, "customer_id", buckets)
         if not touched:
             return
-        stored = spark.read.parquet(store)
-        as_of = stored.agg(F.max("order_date")).first()[0]
-        customers = batch.select("customer_id").distinct()
-        history = stored.where(F.col("bucket").isin(touched)).join(customers, "customer_id", "left_semi")
-        risk = checkpointed(risk_indicators(history.drop("bucket", "batch_id"), as_of=as_of, rules=rules))
+        lines = ev.where(line).select("customer_id", "order_id", "order_date", "sales", "profit").withColumn(
+            "order_month", R.month_start("order_date")).withColumn("batch_id", F.lit(batch_id))
+        _overwrite_partitions(lines, recent_path, ["order_month", "batch_id"])
+        mark = lines.agg(F.max("order_date").alias("latest")).withColumn("batch_id", F.lit(batch_id))
+        _overwrite_partitions(mark, marks_path, ["batch_id"])
+        as_of = spark.read.parquet(marks_path).agg(F.max("latest")).first()[0]
+        d = F.lit(as_of).cast("date")
+        customers = partial.select("customer_id")
+        lifetime = (
+            spark.read.parquet(partials_path).where(F.col("bucket").isin(touched)).join(customers, "customer_id", "left_semi")
+            .groupBy("customer_id").agg(
+                F.min("first_order_date").alias("first_order_date"), F.max("last_order_date").alias("last_order_date"),
+                F.sum("line_count").alias("line_count"), F.sum("sales_sum").alias("sales_sum"),
+                F.sum("sales_lines").alias("sales_lines"), F.sum("profit_sum").alias("profit_sum"),
+                F.min("customer_name").alias("customer_name"), F.sum("new_orders").alias("total_orders"),
+                F.sum("new_days").alias("active_order_days"),
+            )
+        )
+        start = _dt_floor_month(as_of, rules.previous_period_days)
+        recent = spark.read.parquet(recent_path).where(F.col("order_month") >= F.lit(start)).join(customers, "customer_id", "left_semi")
+        age = F.datediff(d, F.col("order_date"))
+        in_last = age <= rules.last_period_days
+        in_prev = (age > rules.last_period_days) & (age <= rules.previous_period_days)
+        per_order = recent.groupBy("customer_id", "order_id").agg(
+            F.max(F.when(in_last, 1).otherwise(0)).alias("in_last"), F.max(F.when(in_prev, 1).otherwise(0)).alias("in_prev"),
+            F.sum(F.when(in_last, F.col("sales"))).alias("sales_last"), F.sum(F.when(in_prev, F.col("sales"))).alias("sales_prev"),
+            F.sum(F.when(in_last, F.col("profit"))).alias("profit_last"), F.sum(F.when(in_prev, F.col("profit"))).alias("profit_prev"),
+        )
+        periods = per_order.groupBy("customer_id").agg(
+            F.sum("in_last").cast("bigint").alias("orders_last_90_days"),
+            F.sum("in_prev").cast("bigint").alias("orders_previous_90_days"),
+            F.sum("sales_last").alias("sales_last_sum"), F.sum("sales_prev").alias("sales_prev_sum"),
+            F.sum("profit_last").alias("profit_last_sum"), F.sum("profit_prev").alias("profit_prev_sum"),
+        )
+        features = lifetime.join(periods, "customer_id", "left").fillna(
+            0, subset=["orders_last_90_days", "orders_previous_90_days"]
+        ).withColumns({
+            "analysis_date": d,
+            "orders_last_12_months": F.lit(None).cast("bigint"),
+            "sales_year_sum": F.lit(None).cast("decimal(28,4)"),
+        })
+        risk = checkpointed(scored(features, rules).select(*RISK_COLUMNS))
         if _exists(spark, bands):
             before = spark.read.parquet(bands).where(F.col("bucket").isin(touched)).select(
                 "customer_id", F.col("churn_risk_band").alias("previous_band")
@@ -319,7 +388,15 @@ def stream_risk_alerts(spark: SparkSession, source: str, workdir: str, files_per
         _overwrite_partitions(fresh.select(*ALERT_COLUMNS), alerts, ["batch_id"])
         _upsert_buckets(spark, risk.select("customer_id", "churn_risk_band"), bands, "customer_id", touched, buckets)
 
-    run_until_caught_up(lines, os.path.join(workdir, "checkpoint"), handle)
+    run_until_caught_up(events, os.path.join(workdir, "checkpoint"), handle)
     if not _exists(spark, alerts):
         return spark.createDataFrame([], "batch_id int, customer_id string")
     return spark.read.parquet(alerts).select(*ALERT_COLUMNS)
+
+
+def _dt_floor_month(day, days_back: int):
+    """First day of the month holding ``day - days_back`` (the oldest month a period can reach)."""
+    import datetime as _dt
+
+    start = day - _dt.timedelta(days=days_back)
+    return start.replace(day=1)

@@ -100,3 +100,13 @@ def test_risk_alerts_name_high_risk_customers(spark, folder):
     assert all(r.previous_band not in ("High Risk", "Critical Risk") for r in rows)
     once_per_batch = result.groupBy("batch_id", "customer_id").count().where("count > 1").count()
     assert once_per_batch == 0
+
+
+def test_alert_scores_equal_batch_scores(spark, folder):
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    incremental.stream_risk_alerts(spark, os.path.join(folder, "order_lines.parquet"), work, buckets=4)
+    recorded = spark.read.parquet(os.path.join(work, "bands")).select("customer_id", "churn_risk_band")
+    from lapsewise.operators import risk
+
+    want = risk.risk_indicators(ol.order_lines(spark, folder)).select("customer_id", "churn_risk_band")
+    assert as_bag(recorded.collect()) == as_bag(want.collect())
