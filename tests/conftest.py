@@ -6,11 +6,16 @@ import collections
 import datetime as dt
 import decimal
 import os
+import sys
 import tempfile
 
 import pytest
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
+REPOSITORY = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+sys.path.insert(0, REPOSITORY)
+# Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [REPOSITORY, os.environ.get("PYTHONPATH")]))
 
 
 def data_dir(name: str) -> str:
