@@ -52,17 +52,19 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     diagonals of a vector at once.
     """
     width = 2 * edits + 1
-    x, y, mask = F.split(a, ""), F.split(b, ""), (1 << width) - 1
+    mask = (1 << width) - 1
+    start = F.array(*(F.lit(((1 << (e + 1)) - 1) << edits & mask) for e in range(edits + 1)))
 
-    def read(state: Column, i: Column) -> Column:
-        character = F.get(x, i)
+    def read(x: Column, y: Column, state: Column, i: Column) -> Column:
         same = F.lit(0)
         for d in range(width):
-            same = same + F.when((i + (d - edits) >= 0) & (F.get(y, F.greatest(i + (d - edits), F.lit(0))) == character), 1 << d).otherwise(0)
+            same = same + F.when((i + (d - edits) >= 0) & (F.get(y, F.greatest(i + (d - edits), F.lit(0))) == F.get(x, i)), 1 << d).otherwise(0)
         return F.transform(F.array(same), lambda match: _moved(state, match, edits, mask))[0]
 
-    start = [((1 << (e + 1)) - 1) << edits & mask for e in range(edits + 1)]
-    state = F.aggregate(F.sequence(F.lit(0), F.length(a) - 1), F.array(*map(F.lit, start)), read)
+    # The characters are bound to a variable, or every step would split the strings again.
+    characters = F.array(F.struct(F.split(a, "").alias("x"), F.split(b, "").alias("y")))
+    steps = F.sequence(F.lit(0), F.length(a) - 1)
+    state = F.transform(characters, lambda c: F.aggregate(steps, start, lambda state, i: read(c["x"], c["y"], state, i)))[0]
     ahead = F.length(b) - F.length(a) + edits
     bit = F.coalesce(F.get(F.array(*(F.lit(1 << d) for d in range(width))), ahead), F.lit(0))
     reached = F.element_at(state, edits + 1).bitwiseAND(bit) > 0
@@ -98,6 +100,9 @@ def _near_lines(documents: DataFrame, first: DataFrame, edits: int, least: int)
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = pairs.distinct().join(texts.withColumnRenamed("line", "a"), "hash")
         pairs = pairs.join(texts.select(F.col("hash").alias("other"), F.col("line").alias("b")), "other")
+        # Few bytes but much work: spread over all tasks before verifying.
+        tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pairs = kept(pairs.repartition(tasks, "hash", "other"), "line-pairs")
         return kept(pairs.where(within_edits(F.col("a"), F.col("b"), edits)).select("hash").distinct(), "near-copies")
 
     # A family of near copies is settled by its earliest line; only what that leaves is compared pair by pair.
