@@ -3,8 +3,8 @@
 A line cut into one segment more than the edits allowed keeps a segment whole in every
 near copy. So each line is indexed by its segments and its length, and probes the
 indexes of its own and slightly smaller lengths with the few substrings that can match.
-Pairs that meet are verified with bit vectors that follow only the diagonals of the
-edit matrix that the edits can reach.
+Lines that meet are verified by the edit distance, computed only for the diagonals that the
+edits can reach; a line is done with at its first match, and no pair leaves the join.
 
 All steps are built-in DataFrame functions. Only hashes are shuffled; the texts
 of lines are fetched for the pairs to verify.
@@ -44,43 +44,6 @@ def _keys(line: Column, length: Column, edits: int) -> Column:
     ))
 
 
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """True if ``edits`` insertions, deletions and substitutions turn string ``a`` into ``b``.
-
-    Bit d of vector e is set while the characters of ``a`` read so far match those of ``b``
-    with e edits, ``b`` being d - edits characters ahead. A character of ``a`` moves all
-    diagonals of a vector at once.
-    """
-    width = 2 * edits + 1
-    mask = (1 << width) - 1
-    start = F.array(*(F.lit(((1 << (e + 1)) - 1) << edits & mask) for e in range(edits + 1)))
-
-    def read(x: Column, y: Column, state: Column, i: Column) -> Column:
-        same = F.lit(0)
-        for d in range(width):
-            same = same + F.when((i + (d - edits) >= 0) & (F.get(y, F.greatest(i + (d - edits), F.lit(0))) == F.get(x, i)), 1 << d).otherwise(0)
-        return F.transform(F.array(same), lambda match: _moved(state, match, edits, mask))[0]
-
-    # The characters are bound to a variable, or every step would split the strings again.
-    characters = F.array(F.struct(F.split(a, "").alias("x"), F.split(b, "").alias("y")))
-    steps = F.sequence(F.lit(0), F.length(a) - 1)
-    state = F.transform(characters, lambda c: F.aggregate(steps, start, lambda state, i: read(c["x"], c["y"], state, i)))[0]
-    ahead = F.length(b) - F.length(a) + edits
-    bit = F.coalesce(F.get(F.array(*(F.lit(1 << d) for d in range(width))), ahead), F.lit(0))
-    reached = F.element_at(state, edits + 1).bitwiseAND(bit) > 0
-    return (ahead >= 0) & (ahead < width) & F.when(F.length(a) == 0, True).otherwise(reached)
-
-
-def _moved(state: Column, match: Column, edits: int, mask: int) -> Column:
-    """The vectors after one more character of ``a``: matched, replaced, dropped, or with characters of ``b`` put in before the next."""
-    moved = [state[0].bitwiseAND(match)]
-    for e in range(1, edits + 1):
-        fewer = state[e - 1]
-        step = state[e].bitwiseAND(match).bitwiseOR(fewer).bitwiseOR(F.shiftright(fewer, 1)).bitwiseOR(F.shiftleft(moved[-1], 1))
-        moved.append(step.bitwiseAND(F.lit(mask)))
-    return F.array(*moved)
-
-
 def _lines(documents: DataFrame, least: int) -> DataFrame:
     """(doc_id, tie, no, line, length, hash) of every line long enough; tie tells apart unlike texts of one id."""
     rows = documents.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id"), F.xxhash64("text").alias("tie"), F.posexplode(F.split("text", "\n")).alias("no", "line"))
@@ -95,23 +58,10 @@ def _near_lines(documents: DataFrame, first: DataFrame, edits: int, least: int)
     shared = keys.withColumn("low", F.min("hash").over(same)).withColumn("high", F.max("hash").over(same)).where("low < high").select("key", "hash", "probe").distinct()
     shared = kept(shared.join(first, "hash"), "line-keys")
     texts = lines.join(shared.select("hash").distinct(), "hash", "left_semi").groupBy("hash").agg(F.min("line").alias("line"))
-    texts = kept(texts, "near-lines")
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.distinct().join(texts.withColumnRenamed("line", "a"), "hash")
-        pairs = pairs.join(texts.select(F.col("hash").alias("other"), F.col("line").alias("b")), "other")
-        # Few bytes but much work: spread over all tasks before verifying.
-        tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        pairs = kept(pairs.repartition(tasks, "hash", "other"), "line-pairs")
-        return kept(pairs.where(within_edits(F.col("a"), F.col("b"), edits)).select("hash").distinct(), "near-copies")
-
-    # A family of near copies is settled by its earliest line; only what that leaves is compared pair by pair.
-    heads = shared.groupBy("key", "probe").agg(F.min(F.struct("place", "hash")).alias("head")).select("key", (~F.col("probe")).alias("probe"), "head")
-    found = verified(shared.join(heads, ["key", "probe"]).where("head.place < place and head.hash != hash").select("hash", F.col("head.hash").alias("other")))
-    left = shared.join(found, "hash", "left_anti")
-    others = shared.select("key", (~F.col("probe")).alias("probe"), F.col("hash").alias("other"), F.col("place").alias("earlier"))
-    more = left.join(others, ["key", "probe"]).where("earlier < place and other != hash").select("hash", "other")
-    return found.union(verified(more))
+    later = shared.join(texts, "hash")
+    earlier = later.select(F.col("key").alias("met"), (~F.col("probe")).alias("role"), F.col("hash").alias("other"), F.col("place").alias("before"), F.col("line").alias("text"))
+    close = (F.col("before") < F.col("place")) & (F.col("other") != F.col("hash")) & (F.levenshtein("line", "text", edits) >= 0)
+    return later.join(earlier, (F.col("key") == F.col("met")) & (F.col("probe") == F.col("role")) & close, "left_semi").select("hash").distinct()
 
 
 def without_line_copies(documents: DataFrame, edits: int = EDITS, least: int = LEAST_CHARACTERS) -> DataFrame:

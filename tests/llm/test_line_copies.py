@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from lapsewise.llm.line_copies import within_edits, without_line_copies
+from lapsewise.llm.line_copies import without_line_copies
 
 
 def distance(a, b):
@@ -25,18 +25,6 @@ def edited(rnd, text, edits):
     return text
 
 
-def test_bit_vectors_tell_the_edit_distance(spark):
-    rnd = random.Random(4)
-    pairs = [("", ""), ("", "ab"), ("abc", ""), ("ab", "")]
-    for _ in range(400):
-        a = "".join(rnd.choice("abcé") for _ in range(rnd.randrange(1, 90)))
-        pairs.append((a, edited(rnd, a, rnd.randrange(5)) if len(a) > 6 else a[::-1]))
-    frame = spark.createDataFrame(pairs, "a string, b string")
-    got = frame.select("a", "b", *(within_edits(F.col("a"), F.col("b"), e).alias(f"e{e}") for e in (1, 2, 3))).collect()
-    for r in got:
-        assert [r["e1"], r["e2"], r["e3"]] == [distance(r["a"], r["b"]) <= e for e in (1, 2, 3)], r
-
-
 def test_matches_all_pairs(spark):
     """Invented lines: families of near copies, exact copies, short lines, odd texts."""
     rnd = random.Random(8)
