@@ -233,8 +233,8 @@ def _current_lines(spark, data_dir):
 
 
 def apply_order_line_changes(spark, data_dir):
-    """Maintains the current-lines table: a bucketed start from the loaded lines, then a merge of the feed."""
-    path = storage.job_table_path(spark, "current_order_lines")
+    """Maintains the folder's current-lines table: started once from the loaded lines, then fed with new changes."""
+    path = _stream_dir(spark, "current_order_lines", data_dir)
     changes.write_current_lines(_lines(spark, data_dir), path)
     changes.merge_changes(spark, path, changes.order_line_changes(spark, data_dir))
     return changes.read_current_lines(spark, path)

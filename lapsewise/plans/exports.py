@@ -79,8 +79,7 @@ def export_reports(lines: DataFrame, out_dir: str, rules: ChurnRules = DEFAULT_R
     built = churn_reports(lines, rules)
     rows = []
     for name in REPORT_NAMES:
-        path = export_csv(built[name], os.path.join(out_dir, name))
-        rows.append((name, read_csv_report(spark, path).count()))
+        rows.append((name, export_csv(built[name], os.path.join(out_dir, name))))
     if show:
         built["kpi_summary"].show(truncate=False)
         reports.top_priorities(built["customer_detail"], 10).show(truncate=False)

@@ -6,10 +6,10 @@ change and the latest loaded copy are picked with a row_number window per
 line_id; a line has only a few copies and changes, so the shuffle on line_id
 is balanced and unused columns are pruned before it.
 
-``merge_changes`` maintains a stored current-lines table the same way without
-rewriting it: the table is partitioned into hash buckets of line_id, and only
-the buckets that a batch of changes touches are read, merged and overwritten
-(dynamic partition overwrite).
+A stored current-lines table only grows: ``merge_changes`` appends the events of
+a batch, and reading picks the newest state of each line. A batch costs what it
+holds, nothing stored is ever rewritten, and a batch that failed half-way and
+is written again leaves the same table.
 """
 
 from __future__ import annotations
@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewise.sources.order_lines import ORDER_LINE_COLUMNS, read_table
-from lapsewise.sources.storage import checkpointed
+from lapsewise.sources.storage import finished
 
 # Columns a change event carries besides its id, time and operation.
 CHANGE_PAYLOAD = tuple(c for c in ORDER_LINE_COLUMNS if c not in ("line_id", "loaded_at"))
-DEFAULT_BUCKETS = 64
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -60,73 +59,42 @@ def apply_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
     return merged.where(~changed | (F.col("c.op") != "D")).select(*cols)
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col("line_id")), F.lit(buckets)).cast("int")
+def _stored(df: DataFrame, changed_at: str, change_id: str, deleted) -> DataFrame:
+    """A stored row is a line with the change behind it; loaded lines have none."""
+    return df.select(
+        *ORDER_LINE_COLUMNS, F.expr(changed_at).cast("timestamp").alias("applied_at"),
+        F.expr(change_id).cast("bigint").alias("applied_change"), F.lit(deleted).alias("deleted"),
+    )
 
 
-def write_current_lines(lines: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Stores a current-lines table partitioned by line_id bucket (full write, used once to start)."""
-    (
-        current_loaded_lines(lines).withColumn("line_bucket", _bucket(buckets))
-        .repartition("line_bucket")
-        .write.mode("overwrite").partitionBy("line_bucket").parquet(path)
-    )
+def write_current_lines(lines: DataFrame, path: str) -> None:
+    """Starts a current-lines table from loaded lines; a start that was cut off is made again."""
+    if not finished(lines.sparkSession, f"{path}/loaded"):
+        _stored(current_loaded_lines(lines), "null", "null", False).write.mode("overwrite").parquet(f"{path}/loaded")
 
 
-def merge_changes(spark: SparkSession, path: str, changes: DataFrame, buckets: int = DEFAULT_BUCKETS) -> int:
-    """Merges a batch of changes into the stored table, rewriting only the buckets it touches.
+def merge_changes(spark: SparkSession, path: str, changes: DataFrame) -> None:
+    """Appends the deciding change of each line in a batch, unless it is stored already.
 
-    A change never overwrites a newer one already applied: the stored rows keep
-    the (changed_at, change_id) of the change that produced them, and the
-    latest of stored and incoming wins. Returns the number of touched buckets.
+    Events may come late, twice and in any batches: a line's greatest (changed_at,
+    change_id) decides when the table is read.
     """
-    latest = latest_changes(changes).withColumn("line_bucket", _bucket(buckets))
-    touched = [r[0] for r in latest.select("line_bucket").distinct().collect()]
-    if not touched:
-        return 0
-    stored = spark.read.parquet(path).where(F.col("line_bucket").isin(touched))
-    if "applied_at" not in stored.columns:
-        stored = stored.withColumn("applied_at", F.lit(None).cast("timestamp")).withColumn(
-            "applied_change", F.lit(None).cast("bigint")
-        )
-    if "deleted" not in stored.columns:
-        stored = stored.withColumn("deleted", F.lit(False))
-    s = stored.alias("s")
-    c = latest.alias("c")
-    joined = s.join(c, ["line_id", "line_bucket"], "full_outer")
-    incoming_newer = F.col("c.op").isNotNull() & (
-        F.col("s.applied_at").isNull()
-        | (F.struct(F.col("c.changed_at"), F.col("c.change_id")) > F.struct(F.col("s.applied_at"), F.col("s.applied_change")))
-    )
-    out = [F.col("line_id")]
-    for col in ORDER_LINE_COLUMNS[1:]:
-        if col == "loaded_at":
-            out.append(F.when(incoming_newer, F.col("c.changed_at")).otherwise(F.col("s.loaded_at")).alias(col))
-        else:
-            out.append(F.when(incoming_newer, F.col(f"c.{col}")).otherwise(F.col(f"s.{col}")).alias(col))
-    out += [
-        F.when(incoming_newer, F.col("c.changed_at")).otherwise(F.col("s.applied_at")).alias("applied_at"),
-        F.when(incoming_newer, F.col("c.change_id")).otherwise(F.col("s.applied_change")).alias("applied_change"),
-        F.when(incoming_newer, F.col("c.op") == "D").otherwise(F.coalesce(F.col("s.deleted"), F.lit(False))).alias("deleted"),
-        F.col("line_bucket"),
-    ]
-    # The touched buckets are read and overwritten in place, so cut the lineage first.
-    result = checkpointed(joined.select(*out))
-    (
-        result.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("line_bucket")
-        .parquet(path)
-    )
-    return len(touched)
+    batch = latest_changes(changes).withColumn("loaded_at", F.col("changed_at"))
+    batch = _stored(batch, "changed_at", "change_id", F.col("op") == "D")
+    if finished(spark, f"{path}/changed"):
+        known = spark.read.schema(batch.schema).parquet(f"{path}/changed").select("applied_change", "line_id")
+        batch = batch.join(known, ["applied_change", "line_id"], "left_anti").select(*batch.columns)
+    batch.write.mode("append").parquet(f"{path}/changed")
 
 
 def read_current_lines(spark: SparkSession, path: str) -> DataFrame:
     """The live rows of a stored current-lines table, in the order-line shape."""
-    df = spark.read.parquet(path)
-    if "deleted" in df.columns:
-        df = df.where(~F.col("deleted"))
-    return df.select(*ORDER_LINE_COLUMNS)
+    stored = spark.read.parquet(f"{path}/loaded")
+    if finished(spark, f"{path}/changed"):
+        stored = stored.unionByName(spark.read.schema(stored.schema).parquet(f"{path}/changed"))
+    newest = Window.partitionBy("line_id").orderBy(F.desc_nulls_last("applied_at"), F.desc_nulls_last("applied_change"))
+    ranked = stored.withColumn("_rank", F.row_number().over(newest))
+    return ranked.where((F.col("_rank") == 1) & ~F.col("deleted")).select(*ORDER_LINE_COLUMNS)
 
 
 def order_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
@@ -28,11 +28,15 @@ def csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def export_csv(df: DataFrame, path: str) -> str:
-    """Writes a headed CSV folder (no index column), replacing earlier output; returns the path."""
-    csv_ready(df).write.mode("overwrite").option("header", True).csv(path)
-    return path
+_CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
+def export_csv(df: DataFrame, path: str) -> int:
+    """Writes a headed CSV folder (no index column), replacing earlier output; returns the number of rows written."""
+    written = Observation()
+    csv_ready(df).observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**_CSV).csv(path)
+    return written.get["rows"]
 
 
 def read_csv_report(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("header", True).csv(path)
+    return spark.read.options(**_CSV, multiLine=True).csv(path)

@@ -32,6 +32,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def job_table_path(spark: SparkSession, name: str) -> str:
-    """A table location under the shared checkpoint folder, for jobs that keep a maintained table."""
-    root = ensure_checkpoint_dir(spark)
+    """A table location that later sessions find again: beside the checkpoints, not in a session's own folder."""
+    ensure_checkpoint_dir(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir().rstrip("/").rpartition("/")[0]
     return root.rstrip("/") + "/lapsewise-tables/" + name
+
+
+def finished(spark: SparkSession, path: str) -> bool:
+    """True if a write to ``path`` has ended well, which Spark marks with an empty file."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)

@@ -51,12 +51,38 @@ def test_merge_in_two_batches_ignores_older_events(spark, scratch):
     d = data_dir("odd")
     feed = changes.order_line_changes(spark, d)
     path = os.path.join(scratch, "current_two_batches")
-    changes.write_current_lines(ol.order_lines(spark, d), path, buckets=8)
+    changes.write_current_lines(ol.order_lines(spark, d), path)
     newest_first = feed.orderBy(feed.changed_at.desc())
     n = feed.count()
     first, second = newest_first.limit(n // 2), newest_first.subtract(newest_first.limit(n // 2))
-    changes.merge_changes(spark, path, first, buckets=8)
-    changes.merge_changes(spark, path, second, buckets=8)
+    changes.merge_changes(spark, path, first)
+    changes.merge_changes(spark, path, second)
     got = changes.read_current_lines(spark, path)
     direct = changes.apply_changes(ol.order_lines(spark, d), feed)
     assert as_bag(got.collect()) == as_bag(direct.select(*got.columns).collect())
+
+
+def _one_line_feed(spark, feed, events):
+    """Made-up events for one line: (change_id, op, day, quantity)."""
+    from pyspark.sql import functions as F
+
+    shape = feed.where("op = 'U'").limit(1)
+    rows = spark.createDataFrame(events, "n long, what string, day int, amount int").crossJoin(shape.drop("change_id", "op", "changed_at", "quantity", "line_id"))
+    return rows.withColumn("changed_at", F.expr("timestamp'2025-01-01' + make_interval(0, 0, 0, day)")).selectExpr(
+        "n as change_id", "bigint(-5) as line_id", "what as op", "changed_at", "amount as quantity",
+        *[c for c in changes.CHANGE_PAYLOAD if c != "quantity"])
+
+
+def test_small_batches_lose_no_line_and_deleted_lines_stay_deleted(spark, scratch):
+    import os
+
+    lines = ol.order_lines(spark, data_dir("sf0.001"))
+    feed, path = changes.order_line_changes(spark, data_dir("sf0.001")), os.path.join(scratch, "small_batches")
+    changes.write_current_lines(lines, path)
+    n = changes.read_current_lines(spark, path).count()
+    assert n == lines.select("line_id").distinct().count()
+    quantity = lambda: [r[0] for r in changes.read_current_lines(spark, path).where("line_id = -5").select("quantity").collect()]
+    for event, left in (((1, "I", 5, 3), [3]), ((3, "D", 9, None), []), ((2, "U", 7, 8), []), ((3, "D", 9, None), []), ((4, "I", 11, 6), [6])):
+        changes.merge_changes(spark, path, _one_line_feed(spark, feed, [event]))
+        assert quantity() == left
+        assert changes.read_current_lines(spark, path).count() == n + len(left)
