@@ -18,7 +18,7 @@ from lapsewise.operators import cohorts, ranking, reports
 from lapsewise.operators.customers import features_from_pieces, order_pieces
 from lapsewise.operators.risk import DETAIL_COLUMNS, RISK_COLUMNS, scored
 from lapsewise.sources.order_lines import valid_lines
-from lapsewise.sources.publish import export_csv, read_csv_report
+from lapsewise.sources.publish import export_csv
 from lapsewise.sources.storage import checkpointed
 
 REPORT_NAMES = (
