@@ -26,6 +26,7 @@ SHARE = 1.5
 MOST_REPEATS = 2
 BLOCK_WORDS = 64
 SHARD_BLOCKS = 1 << 16
+PART_DOCUMENTS = 1000
 _SOURCES = "number int, source string, source_size long, target double, blocks long, slots long"
 _ROUNDS = 8
 
@@ -67,7 +68,7 @@ def _placed(documents: DataFrame) -> DataFrame:
     """
     text = F.btrim(F.coalesce("text", F.lit("")), F.lit(" \t\n\x0b\f\r"))
     words = F.when(text == "", 0).otherwise(F.size(F.split(text, r"[\x20\x09-\x0D]+")))
-    parts = max(1, documents.count() // 20_000)
+    parts = max(1, documents.count() // PART_DOCUMENTS)
     sized = documents.select("doc_id", "source", words.cast("long").alias("size"), F.xxhash64("text").alias("tie"))
     sized = kept(sized.withColumn("part", F.pmod(F.xxhash64("doc_id", "tie"), F.lit(parts))), "document-sizes")
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
