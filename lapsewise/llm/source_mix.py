@@ -27,6 +27,7 @@ MOST_REPEATS = 2
 BLOCK_WORDS = 64
 SHARD_BLOCKS = 1 << 16
 PART_DOCUMENTS = 1000
+TASK_SLOTS = 100_000
 _SOURCES = "number int, source string, source_size long, target double, blocks long, slots long"
 _ROUNDS = 8
 
@@ -110,6 +111,8 @@ def _drawn_blocks(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame
     before = Window.partitionBy("number").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     spans = counts.union(last).withColumn("from", F.coalesce(F.sum("count").over(before), F.lit(0))).join(F.broadcast(sources), "number")
     spans = spans.withColumn("to", F.least(F.col("from") + F.col("count"), "slots")).where("from < to")
+    # Few rows here become many: a number of its own keeps them from being merged into one task.
+    spans = spans.repartition(-(-total // TASK_SLOTS) + 1, "shard", "number")
     slots = spans.select("shard", "number", "blocks", F.explode(F.sequence("from", F.col("to") - 1)).alias("index"))
     passed = slots.withColumn("pass", F.expr("index div blocks"))
     block = _permuted(F.col("index") % F.col("blocks"), F.col("blocks"), F.xxhash64("number", "pass"))
@@ -136,7 +139,8 @@ def mixed_spans(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share:
         F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0)).alias("from_word"),
         F.least((F.col("block") + 1) * block_words - F.col("start"), "size").alias("to_word"),
     )
-    return covered.join(drawn, ["number", "block"]), places, sources
+    # Spark sizes the slots drawn by the few rows they come from, and would broadcast them.
+    return covered.join(drawn.hint("merge"), ["number", "block"]), places, sources
 
 
 def mix_report(documents: DataFrame, **options) -> DataFrame:
