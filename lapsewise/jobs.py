@@ -233,7 +233,7 @@ def _current_lines(spark, data_dir):
 
 
 def apply_order_line_changes(spark, data_dir):
-    """Maintains the folder's current-lines table: started once from the loaded lines, then fed with new changes."""
+    """Maintains the folder's current-lines table: each run adds newly loaded lines and new changes."""
     path = _stream_dir(spark, "current_order_lines", data_dir)
     changes.write_current_lines(_lines(spark, data_dir), path)
     changes.merge_changes(spark, path, changes.order_line_changes(spark, data_dir))
@@ -322,7 +322,7 @@ def stream_clean_order_lines(spark, data_dir):
 def stream_apply_changes(spark, data_dir):
     source = os.path.join(data_dir, "order_line_changes.parquet")
     workdir = _stream_dir(spark, "stream_apply_changes", data_dir)
-    return incremental.stream_apply_changes(spark, ol.distinct_lines(_lines(spark, data_dir)), source, workdir)
+    return incremental.stream_apply_changes(spark, _lines(spark, data_dir), source, workdir)
 
 
 # -- learned models ------------------------------------------------------------

@@ -6,8 +6,8 @@ change and the latest loaded copy are picked with a row_number window per
 line_id; a line has only a few copies and changes, so the shuffle on line_id
 is balanced and unused columns are pruned before it.
 
-A stored current-lines table only grows: ``merge_changes`` appends the events of
-a batch, and reading picks the newest state of each line. A batch costs what it
+A stored current-lines table only grows: ``write_current_lines`` appends newly loaded
+lines, ``merge_changes`` the events of a batch, and reading picks the newest state of each line. A batch costs what it
 holds, nothing stored is ever rewritten, and a batch that failed half-way and
 is written again leaves the same table.
 """
@@ -68,9 +68,17 @@ def _stored(df: DataFrame, changed_at: str, change_id: str, deleted) -> DataFram
 
 
 def write_current_lines(lines: DataFrame, path: str) -> None:
-    """Starts a current-lines table from loaded lines; a start that was cut off is made again."""
-    if not finished(lines.sparkSession, f"{path}/loaded"):
-        _stored(current_loaded_lines(lines), "null", "null", False).write.mode("overwrite").parquet(f"{path}/loaded")
+    """Brings the loaded lines into a current-lines table: all at first, later those that it does not hold yet.
+
+    A write that was cut off is made up for by the next one; rows then stored twice are read as one.
+    """
+    rows = _stored(current_loaded_lines(lines), "null", "null", False)
+    if finished(lines.sparkSession, f"{path}/loaded"):
+        known = lines.sparkSession.read.schema(rows.schema).parquet(f"{path}/loaded")
+        known = known.select(F.col("line_id").alias("known_id"), F.col("loaded_at").alias("known_at"))
+        same = F.col("line_id").eqNullSafe(F.col("known_id")) & F.col("loaded_at").eqNullSafe(F.col("known_at"))
+        rows = rows.join(known, same, "left_anti")
+    rows.write.mode("append").parquet(f"{path}/loaded")
 
 
 def merge_changes(spark: SparkSession, path: str, changes: DataFrame) -> None:
@@ -92,7 +100,7 @@ def read_current_lines(spark: SparkSession, path: str) -> DataFrame:
     stored = spark.read.parquet(f"{path}/loaded")
     if finished(spark, f"{path}/changed"):
         stored = stored.unionByName(spark.read.schema(stored.schema).parquet(f"{path}/changed"))
-    newest = Window.partitionBy("line_id").orderBy(F.desc_nulls_last("applied_at"), F.desc_nulls_last("applied_change"))
+    newest = Window.partitionBy("line_id").orderBy(*map(F.desc_nulls_last, ("applied_at", "applied_change", "loaded_at")))
     ranked = stored.withColumn("_rank", F.row_number().over(newest))
     return ranked.where((F.col("_rank") == 1) & ~F.col("deleted")).select(*ORDER_LINE_COLUMNS)
 

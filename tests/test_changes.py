@@ -86,3 +86,24 @@ def test_small_batches_lose_no_line_and_deleted_lines_stay_deleted(spark, scratc
         changes.merge_changes(spark, path, _one_line_feed(spark, feed, [event]))
         assert quantity() == left
         assert changes.read_current_lines(spark, path).count() == n + len(left)
+
+
+def test_later_runs_take_in_lines_loaded_since(spark, scratch):
+    """Half of the lines are loaded before the first run; the rest and newer copies of some come after it."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    folder, source = os.path.join(scratch, "growing"), data_dir("sf0.001")
+    lines = ol.order_lines(spark, source)
+    changes.order_line_changes(spark, source).write.parquet(f"{folder}/order_line_changes.parquet")
+    newer = lines.where("line_id % 10 = 0").withColumn("loaded_at", F.expr("loaded_at + interval 1 day")).withColumn("quantity", F.lit(77))
+    for job in (jobs.apply_order_line_changes, jobs.stream_apply_changes):
+        lines.where("line_id % 2 = 0").write.mode("overwrite").parquet(f"{folder}/order_lines.parquet")
+        job(spark, folder).collect()
+        lines.where("line_id % 2 = 1").unionByName(newer).write.mode("append").parquet(f"{folder}/order_lines.parquet")
+        want = changes.apply_changes(ol.order_lines(spark, folder), changes.order_line_changes(spark, folder))
+        assert want.where("quantity = 77").count() > 0
+        for _ in range(2):
+            got = job(spark, folder)
+            assert as_bag(got.collect()) == as_bag(want.select(*got.columns).collect())
