@@ -40,7 +40,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in the amounts that the sources' weights ask for; one taken twice has two rows."""
+    """Documents in the amounts that the sources' weights ask for; one taken twice or with gaps has several rows."""
     return _measured(source_mix.mixed_documents(docs), docs.columns)
 
 

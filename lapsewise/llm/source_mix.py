@@ -155,10 +155,11 @@ def mix_report(documents: DataFrame, **options) -> DataFrame:
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
-    """The mix as rows like those of ``documents``, one for each document and pass that took words of it.
+    """The mix as rows like those of ``documents``, one for each run of adjacent words that a pass took of a document.
 
     A document taken whole keeps its text unchanged; of others, the words taken stay with
-    the white space behind them. Documents without words are left out.
+    the white space behind them. Words on both sides of a gap are never joined into one
+    text. Documents without words are left out.
     """
     spans, places, _ = mixed_spans(documents, **options)
     runs = spans.groupBy("number", "start", "pass").agg(
@@ -172,7 +173,12 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     texts = texts.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id", "source", "tie").orderBy(F.lit(1))))
     parts = parts.select(*(F.col(c).alias(f"mix_{c}") for c in parts.columns))
     words = F.split(F.ltrim("text", F.lit(" \t\n\x0b\f\r")), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    cut = F.array_join(F.flatten(F.transform("mix_runs", lambda r: F.slice(words, r["from_word"].cast("int") + 1, (r["to_word"] - r["from_word"]).cast("int")))), "")
+    # Blocks that touch make one run: it starts where no block ended, and ends where none starts.
+    starts = F.filter("mix_runs", lambda r, i: ~F.get("mix_runs", i - 1)["to_word"].eqNullSafe(r["from_word"]))
+    ends = F.filter("mix_runs", lambda r, i: ~F.get("mix_runs", i + 1)["from_word"].eqNullSafe(r["to_word"]))
+    runs = F.zip_with(starts, ends, lambda a, b: F.struct((a["from_word"] + 1).cast("int").alias("first"), (b["to_word"] - a["from_word"]).cast("int").alias("length")))
+    # An array around the words has them split once, not for each run.
+    cut = F.flatten(F.transform(F.array(words), lambda w: F.transform(runs, lambda r: F.array_join(F.slice(w, r["first"], r["length"]), ""))))
     match = F.col("doc_id").eqNullSafe(F.col("mix_doc_id")) & F.col("source").eqNullSafe(F.col("mix_source")) & (F.col("tie") == F.col("mix_tie")) & (F.col("copy") == F.col("mix_copy"))
-    mixed = texts.join(parts, match).withColumn("text", F.when(F.col("mix_taken") == F.col("mix_size"), F.col("text")).otherwise(cut))
-    return mixed.select(*documents.columns)
+    pieces = F.explode(F.when(F.col("mix_taken") == F.col("mix_size"), F.array("text")).otherwise(cut))
+    return texts.join(parts, match).select(*(pieces.alias(c) if c == "text" else F.col(c) for c in documents.columns))
