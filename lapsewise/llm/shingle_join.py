@@ -145,6 +145,14 @@ def linked_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent: i
 
 
 def one_of_each(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """The rows of ``documents`` with the smallest id of their component; rows without an id all stay."""
-    gone = linked_documents(documents, size, percent).where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(gone, "doc_id", "left_anti").select(*documents.columns)
+    """One row of ``documents`` of each group of linked texts: that of the smallest id, null last.
+
+    Every row counts by its id and text: rows equal in both are copies even without words,
+    and unlike texts of one id are documents of their own.
+    """
+    rows = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = linked_documents(rows.select(F.col("_row").alias("doc_id"), "text"), size, percent)
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").distinct().join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.dropDuplicates(["_row"]).join(first.select("first._row"), "_row", "left_semi").select(*documents.columns)

@@ -61,7 +61,15 @@ def test_matches_all_pairs(spark, monkeypatch):
 def test_one_document_of_each_group_stays(spark):
     rows = [(1, "a b c d e f", "x"), (2, "A b c d e f", "y"), (3, None, None), (None, "a b c d e f", "z")]
     frame = spark.createDataFrame(rows, "doc_id long, text string, keys string")
-    assert sorted(r["keys"] or "" for r in shingle_join.one_of_each(frame).collect()) == ["", "x", "z"]
+    assert sorted(r["keys"] or "" for r in shingle_join.one_of_each(frame).collect()) == ["", "x"]
+
+
+def test_rows_of_equal_or_no_id_are_told_apart_by_text(spark):
+    """Invented rows: a table loaded twice, copies without an id, and one id with two unlike texts."""
+    rows = [(1, "a b c d e f"), (2, "g h i j k l"), (2, "A b c d e f"), (5, None), (None, "m n o p q r"), (None, "M n o p q r"), (None, "s t u v w x")]
+    frame = spark.createDataFrame(rows * 2, "doc_id long, text string").repartition(3)
+    got = sorted((r["doc_id"] or 0, (r["text"] or "").lower()) for r in shingle_join.one_of_each(frame).collect())
+    assert got == [(0, "m n o p q r"), (0, "s t u v w x"), (1, "a b c d e f"), (2, "g h i j k l"), (5, "")]
 
 
 def test_empty_table(spark):
