@@ -6,19 +6,20 @@ indexes of its own and slightly smaller lengths with the few substrings that can
 Lines that meet are verified by the edit distance, computed only for the diagonals that the
 edits can reach; a line is done with at its first match, and no pair leaves the join.
 
-All steps are built-in DataFrame functions. Only hashes are shuffled; the texts
-of lines are fetched for the pairs to verify.
+All steps are built-in DataFrame functions. Copies of a line are one row before it is
+indexed, so a line that most documents hold costs no more than any other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.llm.workspace import kept
 
 EDITS = 2
 LEAST_CHARACTERS = 20
+BLOCK_LINES = 2000
 
 
 def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
@@ -50,18 +51,23 @@ def _lines(documents: DataFrame, least: int) -> DataFrame:
     return rows.withColumn("length", F.length("line")).where(F.col("length") >= least).withColumn("hash", F.xxhash64("line", "length"))
 
 
-def _near_lines(documents: DataFrame, first: DataFrame, edits: int, least: int) -> DataFrame:
-    """Hashes of the lines of which an unlike earlier line is a near copy; ``first`` has the first place of each hash."""
-    lines = _lines(documents, max(least, edits + 1))
-    keys = lines.select("hash", F.explode(_keys(F.col("line"), F.col("length"), edits)).alias("k")).select("hash", "k.key", "k.probe")
-    same = Window.partitionBy("key")
-    shared = keys.withColumn("low", F.min("hash").over(same)).withColumn("high", F.max("hash").over(same)).where("low < high").select("key", "hash", "probe").distinct()
-    shared = kept(shared.join(first, "hash"), "line-keys")
-    texts = lines.join(shared.select("hash").distinct(), "hash", "left_semi").groupBy("hash").agg(F.min("line").alias("line"))
-    later = shared.join(texts, "hash")
-    earlier = later.select(F.col("key").alias("met"), (~F.col("probe")).alias("role"), F.col("hash").alias("other"), F.col("place").alias("before"), F.col("line").alias("text"))
+def _near_lines(first: DataFrame, edits: int, least: int) -> DataFrame:
+    """Hashes of the lines of which an unlike earlier line is a near copy; ``first`` has each line once, with its first place.
+
+    A key that many lines share has them cut into blocks, and each pair of blocks is a join key of its own.
+    """
+    long = first.where(F.length("line") >= max(least, edits + 1))
+    keys = long.select("hash", F.explode(_keys(F.col("line"), F.length("line"), edits)).alias("k")).select("hash", "k.key", "k.probe")
+    met = keys.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.min("probe").alias("only_probes"), F.count("*").alias("n"))
+    met = kept(met.where("low < high and not only_probes").select("key", F.ceil(F.col("n") / BLOCK_LINES).cast("int").alias("blocks")), "shared-keys")
+    shared = kept(keys.join(met, "key").distinct(), "line-keys").join(long, "hash")
+    shared = shared.withColumn("own", F.pmod(F.xxhash64(F.lit(7), "hash"), "blocks").cast("int")).withColumn("across", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    later = shared.select("key", "probe", "own", "across", "hash", "place", "line")
+    earlier = shared.select(F.col("key").alias("met"), (~F.col("probe")).alias("role"), F.col("across").alias("for"), F.col("own").alias("from"),
+                            F.col("hash").alias("other"), F.col("place").alias("before"), F.col("line").alias("text"))
+    together = (F.col("key") == F.col("met")) & (F.col("probe") == F.col("role")) & (F.col("own") == F.col("for")) & (F.col("across") == F.col("from"))
     close = (F.col("before") < F.col("place")) & (F.col("other") != F.col("hash")) & (F.levenshtein("line", "text", edits) >= 0)
-    return later.join(earlier, (F.col("key") == F.col("met")) & (F.col("probe") == F.col("role")) & close, "left_semi").select("hash").distinct()
+    return later.join(earlier, together & close, "left_semi").select("hash").distinct()
 
 
 def without_line_copies(documents: DataFrame, edits: int = EDITS, least: int = LEAST_CHARACTERS) -> DataFrame:
@@ -72,9 +78,10 @@ def without_line_copies(documents: DataFrame, edits: int = EDITS, least: int = L
     feed. A null text stays null and has no lines. Rows without an id come first; rows
     equal in id and text are treated alike.
     """
-    places = kept(_lines(documents, least).select("hash", F.struct("doc_id", "tie", "no").alias("place")), "line-places")
-    first = kept(places.groupBy("hash").agg(F.min("place").alias("place")), "first-lines")
-    near = _near_lines(documents, first, edits, least).withColumn("near", F.lit(True))
+    lines = _lines(documents, least).select("hash", F.struct("doc_id", "tie", "no").alias("place"), "line")
+    places = kept(lines.drop("line"), "line-places")
+    first = kept(lines.groupBy("hash").agg(F.min("place").alias("place"), F.min("line").alias("line")), "first-lines")
+    near = _near_lines(first, edits, least).withColumn("near", F.lit(True))
     marks = first.select("hash", F.col("place").alias("first")).join(near, "hash", "left")
     gone = places.join(marks, "hash").where("near or place != first").select("place.*")
     gone = gone.groupBy("doc_id", "tie").agg(F.collect_set("no").alias("gone")).select(F.col("doc_id").alias("gone_id"), F.col("tie").alias("gone_tie"), "gone")

@@ -6,7 +6,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from lapsewise.llm import line_copies
 from lapsewise.llm.line_copies import without_line_copies
+from lapsewise.llm.workspace import kept
 
 
 def distance(a, b):
@@ -45,3 +47,19 @@ def test_matches_all_pairs(spark):
     assert [tuple(r) for r in got] == want
     assert sum(r[3] for r in want) > 60
     assert without_line_copies(frame.limit(0)).collect() == []
+
+
+def test_lines_of_a_frequent_segment_meet_in_blocks(spark, monkeypatch):
+    """Invented lines that share their first third; every other one is a near copy of the line before it."""
+    monkeypatch.setattr(line_copies, "BLOCK_LINES", 4)
+    rnd, rows = random.Random(5), []
+    for i in range(0, 60, 2):
+        line = "a common beginning, " + "".join(rnd.choice("abcdefgh") for _ in range(40))
+        rows += [(i, line), (i + 1, line[:-1] + "x")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = without_line_copies(frame).orderBy("doc_id").select("doc_id", "n_removed").collect()
+    assert [tuple(r) for r in got] == [(i, i % 2) for i in range(60)]
+    seen = []
+    monkeypatch.setattr(line_copies, "kept", lambda df, name: seen.append((name, table := kept(df, name))) or table)
+    without_line_copies(spark.createDataFrame([(i, rows[0][1]) for i in range(50)], "doc_id long, text string"))
+    assert dict(seen)["first-lines"].count() == 1 and dict(seen)["line-keys"].count() == 0
