@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.llm import (
-    line_copies, quality_classifier, repeated_passages, sequence_packing, shard_table, shingle_join, source_mix,
+    chunked_tokens, line_copies, quality_classifier, repeated_passages, sequence_packing, shard_table, shingle_join, source_mix,
     token_shards, vector_copies, vector_search,
 )
 
@@ -54,3 +54,7 @@ def document_shards(spark, data_dir):
 
 def linked_documents(spark, data_dir):
     return shingle_join.linked_documents(_table(spark, data_dir, "documents"))
+
+
+def tokens_and_back(spark, data_dir):
+    return chunked_tokens.round_trip_report(_table(spark, data_dir, "documents"))

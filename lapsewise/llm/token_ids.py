@@ -1,14 +1,15 @@
-"""Token ids of many texts, encoding every distinct word once.
+"""Token ids of many texts, encoding a word once and remembering it.
 
 Tokenizers of the ``tokenizers`` library that split at white space give a text the
 ids of its words one after the other, so a batch is cut before its blanks and
-line ends and only its distinct pieces are encoded. Texts with longer runs of white
-space, which some tokenizers encode as a whole, or with added tokens are encoded in one piece.
+line ends, and only the words that this process has not met before are encoded. Texts with longer
+runs of white space, which some tokenizers encode as a whole, or with added tokens are encoded in one piece.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -16,7 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
+KNOWN_WORDS = 1 << 20
 _WHITE = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _WHOLE = rf"{_WHITE}{{3}}|{_WHITE}{{2}}$|\x00"
 
@@ -35,36 +37,66 @@ def tokenizer(definition: str):
     return Tokenizer.from_str(definition)
 
 
-def _encode_pieces(own, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-    for i in range(0, len(pieces), 2000):
-        some = pieces[i : i + 2000]
-        encoded = own.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoded.ids, np.uint32))
-        counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-    return np.concatenate(ids), np.concatenate(counts)
+class KnownWords:
+    """Ids of the words met so far: at most about KNOWN_WORDS and those of one batch, then it starts anew."""
 
+    def __init__(self, own):
+        self.own = own
+        self.forget()
 
-def _encode(own, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def forget(self) -> None:
+        self.index, self.ids, self.ends = {}, array("I"), array("q", [0])
+
+    def look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(ids of all known words, where those of each of ``words`` start, how many they are); ``words`` don't repeat."""
+        if len(self.index) > KNOWN_WORDS:
+            self.forget()
+        at = np.fromiter((self.index.get(w, -1) for w in words), np.int64, len(words))
+        unknown = np.flatnonzero(at < 0)
+        at[unknown] = len(self.index) + np.arange(len(unknown))
+        new = [words[i] for i in unknown]
+        self.index.update(zip(new, at[unknown].tolist()))
+        for i in range(0, len(new), 2000):
+            for encoded in self.own.encode_batch_fast(new[i : i + 2000], add_special_tokens=False):
+                self.ids.extend(encoded.ids)
+                self.ends.append(len(self.ids))
+        ends = np.array(self.ends)
+        return np.array(self.ids, np.uint32), ends[at], ends[at + 1] - ends[at]
+
+
+@lru_cache(maxsize=2)
+def _known_words(definition: str) -> KnownWords:
+    return KnownWords(tokenizer(definition))
+
+
+def gathered(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs ``ids[starts[i]:starts[i] + lengths[i]]`` one after the other."""
+    places = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+    places += np.arange(len(places))
+    return ids[places]
+
+
+def encode_batch(definition: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(ids of all ``texts``, number of ids of each); ``texts`` are large strings without nulls."""
+    own = tokenizer(definition)
     whole = pc.match_substring_regex(texts, _WHOLE)
     for added in own.get_added_tokens_decoder().values():
         whole = pc.or_(whole, pc.match_substring(texts, added.content))
     marked = pc.replace_substring(pc.replace_substring(pc.if_else(whole, "", texts), " ", "\x00 "), "\n", "\x00\n")
     lists = pc.split_pattern(marked, "\x00")
     words = lists.flatten().dictionary_encode()
-    ids, counts = _encode_pieces(own, words.dictionary.to_pylist())
+    ids, starts, counts = _known_words(definition).look_up(words.dictionary.to_pylist())
     index, ends = words.indices.to_numpy().astype(np.int64), np.cumsum(pc.list_value_length(lists).to_numpy())
     entire = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
     if len(entire):
         encoded = [e.ids for e in own.encode_batch([texts[int(i)].as_py() for i in entire], add_special_tokens=False)]
         index[ends[entire] - 1] = len(counts) + np.arange(len(entire))
-        counts = np.concatenate([counts, [len(e) for e in encoded]])
+        sizes = np.array([len(e) for e in encoded], np.int64)
+        starts = np.concatenate([starts, len(ids) + np.cumsum(sizes) - sizes])
+        counts = np.concatenate([counts, sizes])
         ids = np.concatenate([ids, *(np.array(e, np.uint32) for e in encoded)])
     lengths = counts[index]
-    reached = np.cumsum(lengths)
-    places = np.repeat((np.cumsum(counts) - counts)[index] - (reached - lengths), lengths)
-    places += np.arange(len(places))
-    return ids[places], np.diff(reached[ends - 1], prepend=0)
+    return gathered(ids, starts[index], lengths), np.diff(np.cumsum(lengths)[ends - 1], prepend=0)
 
 
 def encode_texts(definition: str, texts: pa.Array, end_id: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -75,7 +107,7 @@ def encode_texts(definition: str, texts: pa.Array, end_id: int) -> Iterator[tupl
     while row < len(texts):
         done = sizes[row - 1] if row else 0
         end = min(len(texts), max(row + 1, int(np.searchsorted(sizes, done + BATCH_BYTES, "right"))))
-        ids, counts = _encode(tokenizer(definition), texts.slice(row, end - row))
+        ids, counts = encode_batch(definition, texts.slice(row, end - row))
         ids = np.insert(ids, np.cumsum(counts), end_id)
         yield row, ids, np.concatenate([[0], np.cumsum(counts + 1)])
         row = end

@@ -72,7 +72,8 @@ class Words:
         return mixed(_run_hashes(values, starts, ends, _WORD_BASES[second]))
 
 
-def _as_binary(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def string_buffers(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """(offsets, bytes) of all texts; a null text is empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     if isinstance(texts, pa.ChunkedArray):
@@ -90,7 +91,7 @@ def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Itera
 
     ``lower`` hashes A-Z like a-z.
     """
-    offsets, data = _as_binary(texts)
+    offsets, data = string_buffers(texts)
     row, rows = 0, len(offsets) - 1
     while row < rows:
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BATCH_BYTES, "right")) - 1)
@@ -119,3 +120,23 @@ def texts_of(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     np.cumsum(lengths, out=offsets[1:])
     own = pa.LargeStringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data)))
     return own.cast(pa.string())
+
+
+def joined_words(words: Words, keep: np.ndarray) -> pa.Array:
+    """The text of each row made of the words that ``keep`` marks, joined by single blanks."""
+    kept = np.flatnonzero(keep)
+    sizes = words.ends[kept] - words.starts[kept] + 1
+    after = np.cumsum(sizes)
+    data = np.full(int(after[-1]) if len(kept) else 0, 32, np.uint8)
+    places = np.repeat(words.starts[kept] - (after - sizes), sizes)
+    places += np.arange(len(data))
+    inside = np.ones(len(data), bool)
+    inside[after - 1] = False
+    data[inside] = words.data[places[inside]]
+    # The blank after a row's last word goes.
+    bounds = np.searchsorted(kept, words.first)
+    last = bounds[1:][bounds[1:] > bounds[:-1]] - 1
+    wanted = np.ones(len(data), bool)
+    wanted[after[last] - 1] = False
+    lengths = np.diff(np.concatenate([[0], after])[bounds])
+    return texts_of(data[wanted], lengths - (lengths > 0))
