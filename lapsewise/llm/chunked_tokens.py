@@ -65,7 +65,7 @@ def _cuts(data: np.ndarray) -> np.ndarray:
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Single blanks between characters that are surely no white space: no id spans the place before them.
+    """Marks single blanks between characters that are surely no white space: no id spans the place before them.
 
     Of characters beyond ASCII only those of two bytes from U+00C0 on are told from white space.
     """
@@ -73,9 +73,9 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     two = (data >= 0xC3) & (data < 0xE0)
     ends, begins = sure.copy(), sure | two
     ends[1:] |= two[:-1]
-    found = np.zeros(len(data), bool)
-    found[1:-1] = (data[1:-1] == 32) & ends[:-2] & begins[2:]
-    return np.flatnonzero(found)
+    found = np.zeros(len(data) + 1, bool)
+    found[1:-2] = (data[1:-1] == 32) & ends[:-2] & begins[2:]
+    return found
 
 
 def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -85,8 +85,10 @@ def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
 
 def encode_chunked(definition: str, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(ids of all texts, number of ids of each); text ``i`` is ``data[offsets[i]:offsets[i + 1]]``."""
-    texts = np.unique(offsets)
-    cuts = np.unique(np.concatenate([texts, _cuts(data)]))
+    ends_text, cut = np.zeros(len(data) + 1, bool), np.zeros(len(data) + 1, bool)
+    ends_text[offsets] = True
+    cut[_cuts(data)] = True
+    joins, cuts = np.flatnonzero(cut & ~ends_text), np.flatnonzero(cut | ends_text)
     chunks = _strings(data, cuts[:-1], cuts[1:]).dictionary_encode()
     ids, _ = encode_batch(definition, chunks.dictionary)
     sizes, own = pc.binary_length(chunks.dictionary).to_numpy(), chunks.indices.to_numpy()
@@ -94,18 +96,25 @@ def encode_chunked(definition: str, offsets: np.ndarray, data: np.ndarray) -> tu
     id_ends = np.concatenate([[0], np.cumsum(_sizes_of_ids(definition)[ids])])
     shift = (np.cumsum(sizes) - sizes)[own] - cuts[:-1]
 
-    # Edges: places where the text falls apart into words in every chunk, and ids of the chunk end.
-    edges = _word_starts(data)
-    edges = edges[~np.isin(edges, cuts)]
-    moved = edges + shift[np.searchsorted(cuts, edges, "right") - 1]
-    edges = np.union1d(texts, edges[id_ends[np.searchsorted(id_ends, moved)] == moved])
-    joins = np.setdiff1d(cuts, texts)
-    low = np.unique(edges[np.searchsorted(edges, joins) - 1])
-    high = edges[np.searchsorted(edges, low, "right")]
+    # The stretch around each join, from edge to edge. An edge where no id of its chunk ends is none.
+    may_end = (_word_starts(data) & ~cut) | ends_text
+    while True:
+        edges = np.flatnonzero(may_end)
+        after = np.searchsorted(edges, joins)
+        after = after[np.diff(after, prepend=-1) > 0]
+        low, high = edges[after - 1], edges[after]
+        chosen = np.concatenate([low, high])
+        chosen = chosen[~ends_text[chosen]]
+        moved = chosen + shift[np.searchsorted(cuts, chosen, "right") - 1]
+        wrong = chosen[id_ends[np.searchsorted(id_ends, moved)] != moved]
+        if not len(wrong):
+            break
+        may_end[wrong] = False
     again, counts = encode_batch(definition, _strings(data, low, high))
 
     # What lies between two repaired stretches is inside one chunk.
-    bounds = np.unique(np.concatenate([texts, low, high]))
+    ends_text[low] = ends_text[high] = True
+    bounds = np.flatnonzero(ends_text)
     begin, end = bounds[:-1], bounds[1:]
     moved = shift[np.searchsorted(cuts, begin, "right") - 1]
     first, last = np.searchsorted(id_ends, begin + moved), np.searchsorted(id_ends, end + moved)
@@ -149,7 +158,8 @@ def with_ids(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
             found.append(pa.BinaryArray.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4"))]))
         return pa.concat_arrays(found) if found else pa.array([], pa.binary())
 
-    return documents.withColumn("ids", arrow_udf(encode, "binary")("text"))
+    # Spark repeats deterministic functions in each column that builds on them.
+    return documents.withColumn("ids", arrow_udf(encode, "binary").asNondeterministic()("text"))
 
 
 def with_text(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:

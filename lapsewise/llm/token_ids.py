@@ -1,14 +1,15 @@
 """Token ids of many texts, encoding a word once and remembering it.
 
-Tokenizers of the ``tokenizers`` library that split at white space give a text the
-ids of its words one after the other, so a batch is cut before its blanks and
-line ends, and only the words that this process has not met before are encoded. Texts with longer
+Tokenizers of the ``tokenizers`` library that split at white space and between letters and marks give a
+text the ids of its words one after the other, so a batch is cut before its blanks and
+line ends, and only the words that this process has not met before, with or without the marks after them, are encoded. Texts with longer
 runs of white space, which some tokenizers encode as a whole, or with added tokens are encoded in one piece.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,6 +21,7 @@ import pyarrow.compute as pc
 BATCH_BYTES = 8 << 20
 KNOWN_WORDS = 1 << 20
 _WHITE = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_MARKED = re.compile(r"(.*[^\W\d_])([!-&(-/:-@\[-`{-~]+)", re.DOTALL)
 _WHOLE = rf"{_WHITE}{{3}}|{_WHITE}{{2}}$|\x00"
 
 
@@ -53,16 +55,26 @@ class KnownWords:
             self.forget()
         at = np.fromiter((self.index.get(w, -1) for w in words), np.int64, len(words))
         unknown = np.flatnonzero(at < 0)
-        at[unknown] = len(self.index) + np.arange(len(unknown))
         new = [words[i] for i in unknown]
-        self.index.update(zip(new, at[unknown].tolist()))
-        for i in range(0, len(new), 2000):
-            for encoded in self.own.encode_batch_fast(new[i : i + 2000], add_special_tokens=False):
-                self.ids.extend(encoded.ids)
-                self.ends.append(len(self.ids))
+        marked = {w: m.groups() for w in new if (m := _MARKED.fullmatch(w))}
+        parts = dict.fromkeys(part for w in new for part in marked.get(w, (w,)))
+        self._learn([part for part in parts if part not in self.index])
+        for word, (own, marks) in marked.items():
+            for part in (self.index[own], self.index[marks]):
+                self.ids.extend(self.ids[self.ends[part] : self.ends[part + 1]])
+            self.index[word] = len(self.ends) - 1
+            self.ends.append(len(self.ids))
+        at[unknown] = np.fromiter(map(self.index.__getitem__, new), np.int64, len(new))
         ends = np.array(self.ends)
         return np.array(self.ids, np.uint32), ends[at], ends[at + 1] - ends[at]
 
+    def _learn(self, parts: list[str]) -> None:
+        self.index.update(zip(parts, range(len(self.index), len(self.index) + len(parts))))
+        for i in range(0, len(parts), 2000):
+            for encoded in self.own.encode_batch_fast(parts[i : i + 2000], add_special_tokens=False):
+                self.ids.extend(encoded.ids)
+                self.ends.append(len(self.ids))
+
 
 @lru_cache(maxsize=2)
 def _known_words(definition: str) -> KnownWords:
