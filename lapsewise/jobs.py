@@ -9,14 +9,15 @@ plan lazy; nothing is collected unless the job's purpose is to write output.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.operators import approximate, cohorts, customers, ranking, reports, risk
-from lapsewise.plans import exports, history, models
-from lapsewise.sources import changes, publish, raw_exports, star, storage
+from lapsewise.operators import approximate, cohorts, customers, ranking, reports, revenue, risk
+from lapsewise.plans import exports, history, models, outcomes, refresh
+from lapsewise.sources import changes, line_versions, publish, raw_exports, reconciliation, star, storage
 from lapsewise.sources import order_lines as ol
 from lapsewise.streaming import incremental
 
@@ -25,6 +26,17 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ol.order_lines(spark, data_dir)
 
 
+def _kept_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Where a job keeps its tables for a folder: the same place in every session, another for every folder."""
+    address = data_dir if ":/" in data_dir else os.path.abspath(data_dir)
+    return storage.job_table_path(spark, f"{name}-{hashlib.sha1(address.encode()).hexdigest()[:12]}")
+
+
+def _instant(when: _dt.datetime) -> _dt.datetime:
+    """Naive values are read as UTC."""
+    return when if when.tzinfo else when.replace(tzinfo=_dt.timezone.utc)
+
+
 # -- customer metrics --------------------------------------------------------
 
 def analysis_date(spark, data_dir):
@@ -98,7 +110,7 @@ def segments_by_risk(spark, data_dir):
 
 
 def action_summary(spark, data_dir):
-    return reports.action_summary(priority_list(spark, data_dir))
+    return reports.action_summary(customer_detail(spark, data_dir))
 
 
 def top_at_risk(spark, data_dir, n: int = 20):
@@ -198,7 +210,7 @@ def star_order_lines(spark, data_dir):
 
 
 def star_kpi_summary(spark, data_dir):
-    return reports.kpi_summary(risk.risk_indicators(star.star_order_lines(spark, data_dir)))
+    return reports.kpi_summary(history.current_risk(star.star_order_lines(spark, data_dir)))
 
 
 # -- loading, audits and the change feed -------------------------------------
@@ -206,8 +218,8 @@ def star_kpi_summary(spark, data_dir):
 def clean_order_lines(spark, data_dir):
     """Parses the export rows, writes the clean table and the quarantine, and reads the clean table back."""
     raw = raw_exports.orders_raw(spark, data_dir)
-    clean_path = storage.job_table_path(spark, "clean_order_lines")
-    quarantine_path = storage.job_table_path(spark, "order_line_quarantine")
+    clean_path = _kept_path(spark, "clean_order_lines", data_dir)
+    quarantine_path = _kept_path(spark, "order_line_quarantine", data_dir)
     raw_exports.write_clean_load(raw, clean_path, quarantine_path)
     return spark.read.parquet(clean_path).select(*raw_exports.CLEAN_COLUMNS)
 
@@ -234,14 +246,14 @@ def _current_lines(spark, data_dir):
 
 def apply_order_line_changes(spark, data_dir):
     """Maintains the folder's current-lines table: each run adds newly loaded lines and new changes."""
-    path = _stream_dir(spark, "current_order_lines", data_dir)
+    path = _kept_path(spark, "current_order_lines", data_dir)
     changes.write_current_lines(_lines(spark, data_dir), path)
     changes.merge_changes(spark, path, changes.order_line_changes(spark, data_dir))
     return changes.read_current_lines(spark, path)
 
 
 def current_kpi_summary(spark, data_dir):
-    return reports.kpi_summary(risk.risk_indicators(_current_lines(spark, data_dir)))
+    return reports.kpi_summary(history.current_risk(_current_lines(spark, data_dir)))
 
 
 def restatement_impact(spark, data_dir):
@@ -250,10 +262,48 @@ def restatement_impact(spark, data_dir):
 
 def monthly_kpis_as_loaded(spark, data_dir, loaded_before: _dt.datetime = _dt.datetime(2024, 7, 1, tzinfo=_dt.timezone.utc)):
     """Monthly KPIs over the lines loaded before ``loaded_before`` (an instant; naive values are read as UTC)."""
-    if loaded_before.tzinfo is None:
-        loaded_before = loaded_before.replace(tzinfo=_dt.timezone.utc)
     lines = _lines(spark, data_dir)
-    return cohorts.monthly_kpis(lines.where(F.col("loaded_at") < F.lit(loaded_before)))
+    return cohorts.monthly_kpis(lines.where(F.col("loaded_at") < F.lit(_instant(loaded_before))))
+
+
+def order_line_history(spark, data_dir):
+    return line_versions.order_line_history(_lines(spark, data_dir), changes.order_line_changes(spark, data_dir))
+
+
+def order_line_snapshot(spark, data_dir, snapshot_before: _dt.datetime = _dt.datetime(2024, 7, 1)):
+    """State of every line before an instant, kept as a table that later snapshots build upon."""
+    path = _kept_path(spark, "order_line_snapshots", data_dir)
+    return changes.write_snapshot(_lines(spark, data_dir), changes.order_line_changes(spark, data_dir), _instant(snapshot_before), path)
+
+
+def restated_sales_bridge(spark, data_dir, first_report_at: _dt.datetime = _dt.datetime(2024, 7, 1),
+                          second_report_at: _dt.datetime = _dt.datetime(2025, 1, 1)):
+    return line_versions.restated_sales_bridge(order_line_history(spark, data_dir), _instant(first_report_at), _instant(second_report_at))
+
+
+def export_reconciliation(spark, data_dir):
+    """Exported lines that were never loaded, and values that were loaded otherwise."""
+    clean = raw_exports.clean_lines_from(raw_exports.orders_raw(spark, data_dir))
+    return reconciliation.differences(clean, _lines(spark, data_dir))
+
+
+def dashboard_refresh(spark, data_dir):
+    raw, feed = raw_exports.orders_raw(spark, data_dir), changes.order_line_changes(spark, data_dir)
+    return refresh.dashboard_refresh(raw, feed, _kept_path(spark, "dashboard", data_dir))
+
+
+# -- sales movements and what happened after a score ---------------------------
+
+def revenue_retention_bridge(spark, data_dir):
+    return revenue.revenue_retention_bridge(_lines(spark, data_dir))
+
+
+def repurchase_curve(spark, data_dir):
+    return revenue.repurchase_curve(_lines(spark, data_dir))
+
+
+def risk_score_backtest(spark, data_dir):
+    return outcomes.risk_score_backtest(_lines(spark, data_dir))
 
 
 # -- risk through time -------------------------------------------------------
@@ -282,7 +332,7 @@ def register_churn_views(spark, data_dir, prefix: str = ""):
 
 
 def churn_report_export(spark, data_dir, out_dir: str | None = None):
-    out_dir = out_dir or storage.job_table_path(spark, "churn_reports")
+    out_dir = out_dir or _kept_path(spark, "churn_reports", data_dir)
     return exports.export_reports(_lines(spark, data_dir), out_dir)
 
 
@@ -296,45 +346,38 @@ def approx_value_percentiles(spark, data_dir):
 
 # -- streaming -----------------------------------------------------------------
 
-def _stream_dir(spark, name, data_dir):
-    import hashlib
-
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return storage.job_table_path(spark, f"{name}-{tag}")
-
-
 def stream_customer_lifetime(spark, data_dir):
     source = os.path.join(data_dir, "order_lines.parquet")
-    return incremental.stream_customer_lifetime(spark, source, _stream_dir(spark, "stream_customer_lifetime", data_dir))
+    return incremental.stream_customer_lifetime(spark, source, _kept_path(spark, "stream_customer_lifetime", data_dir))
 
 
 def stream_monthly_totals(spark, data_dir):
     source = os.path.join(data_dir, "order_lines.parquet")
-    return incremental.stream_monthly_totals(spark, source, _stream_dir(spark, "stream_monthly_totals", data_dir))
+    return incremental.stream_monthly_totals(spark, source, _kept_path(spark, "stream_monthly_totals", data_dir))
 
 
 def stream_clean_order_lines(spark, data_dir):
     source = os.path.join(data_dir, "orders_raw.parquet")
-    clean, _ = incremental.stream_clean_order_lines(spark, source, _stream_dir(spark, "stream_clean_order_lines", data_dir))
+    clean, _ = incremental.stream_clean_order_lines(spark, source, _kept_path(spark, "stream_clean_order_lines", data_dir))
     return clean
 
 
 def stream_apply_changes(spark, data_dir):
     source = os.path.join(data_dir, "order_line_changes.parquet")
-    workdir = _stream_dir(spark, "stream_apply_changes", data_dir)
+    workdir = _kept_path(spark, "stream_apply_changes", data_dir)
     return incremental.stream_apply_changes(spark, _lines(spark, data_dir), source, workdir)
 
 
 # -- learned models ------------------------------------------------------------
 
 def churn_propensity(spark, data_dir):
-    return models.churn_propensity(_lines(spark, data_dir), storage.job_table_path(spark, "churn_propensity_model"))
+    return models.churn_propensity(_lines(spark, data_dir), _kept_path(spark, "churn_propensity_model", data_dir))
 
 
 def lifetime_value_forecast(spark, data_dir):
-    return models.lifetime_value_forecast(_lines(spark, data_dir), model_path=storage.job_table_path(spark, "lifetime_value_model"))
+    return models.lifetime_value_forecast(_lines(spark, data_dir), model_path=_kept_path(spark, "lifetime_value_model", data_dir))
 
 
 def stream_risk_alerts(spark, data_dir):
     source = os.path.join(data_dir, "order_lines.parquet")
-    return incremental.stream_risk_alerts(spark, source, _stream_dir(spark, "stream_risk_alerts", data_dir))
+    return incremental.stream_risk_alerts(spark, source, _kept_path(spark, "stream_risk_alerts", data_dir))

@@ -17,6 +17,7 @@ from lapsewise.functions import rules as R
 from lapsewise.functions.numeric import exact_ratio, round_money
 from lapsewise.operators.customers import order_pieces
 from lapsewise.sources.order_lines import valid_lines
+from lapsewise.sources.storage import checkpointed
 
 
 def customer_months(lines: DataFrame, valid: DataFrame | None = None, pieces: DataFrame | None = None) -> DataFrame:
@@ -109,7 +110,10 @@ def cohort_activity_from_history(history: DataFrame) -> DataFrame:
 
 
 def cohort_activity(lines: DataFrame) -> DataFrame:
-    return cohort_activity_from_history(customer_month_history(lines))
+    """Active customers per cohort and month; lines are reduced to customer months before anything is shuffled."""
+    months = monthly_activity(lines).withColumnRenamed("activity_month", "order_month")
+    first = F.min("order_month").over(Window.partitionBy("customer_id"))
+    return cohort_activity_from_history(months.withColumn("first_order_month", first))
 
 
 def retention_from_activity(activity: DataFrame) -> DataFrame:
@@ -139,9 +143,10 @@ def retention_matrix(retention: DataFrame, periods=None) -> DataFrame:
     """Cohorts as rows, month offsets as ``month_<n>`` columns holding the retention rate.
 
     ``periods`` fixes the offsets; otherwise the observed offsets are looked up
-    first (a list bounded by the months of history).
+    first (a list bounded by the months of history), for which the retention table is stored.
     """
     if periods is None:
+        retention = checkpointed(retention)
         periods = sorted(r[0] for r in retention.select("cohort_period_month").distinct().collect())
     periods = [int(p) for p in periods]
     wide = retention.groupBy("cohort_month").pivot("cohort_period_month", periods).agg(F.max("retention_rate_pct"))

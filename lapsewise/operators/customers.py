@@ -300,21 +300,16 @@ def behavior_trend(lines: DataFrame, rules: ChurnRules = DEFAULT_RULES) -> DataF
     return with_period_metrics(customer_features(lines, rules=rules)).select(*TREND_COLUMNS)
 
 
-def latest_profile_from_features(features: DataFrame) -> DataFrame:
-    newest = F.col("newest.newest")
-    return features.select(
-        "customer_id", *[newest.getField(c).alias(c) for c in PROFILE_FIELDS]
-    )
-
-
 def latest_profile(lines: DataFrame) -> DataFrame:
     """Segment, region, state and city of each customer's newest valid line.
 
-    Newest means greatest (order_date, order_id, line_id); the maximum of a
-    struct is an ordinary aggregate with a partial phase, so no window has to
-    gather a customer's lines.
+    Newest means greatest (order_date, order_id, line_id); the maximum of a struct is taken before the
+    shuffle already, so one row for each customer and task leaves it, and copies need no removal.
     """
-    return latest_profile_from_features(customer_features(lines))
+    order = ("order_date", "order_id", "line_id")
+    keyed = keyed_lines(lines, ("customer_id", *order, *PROFILE_FIELDS))
+    newest = keyed.groupBy("customer_id").agg(F.max(F.struct(*order, *PROFILE_FIELDS)).alias("newest"))
+    return newest.select("customer_id", *(F.col("newest")[c].alias(c) for c in PROFILE_FIELDS))
 
 
 def order_sequence(lines: DataFrame) -> DataFrame:

@@ -6,19 +6,20 @@ change and the latest loaded copy are picked with a row_number window per
 line_id; a line has only a few copies and changes, so the shuffle on line_id
 is balanced and unused columns are pruned before it.
 
-A stored current-lines table only grows: ``write_current_lines`` appends newly loaded
-lines, ``merge_changes`` the events of a batch, and reading picks the newest state of each line. A batch costs what it
-holds, nothing stored is ever rewritten, and a batch that failed half-way and
-is written again leaves the same table.
+A stored current-lines table is a snapshot, one row per line with the change behind it, and
+the batches written since. A batch costs what it holds; the snapshot is rewritten, as a new release beside the old one, only once
+several batches have come together. A batch that failed half-way is never read, and one written twice changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as _dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewise.sources.order_lines import ORDER_LINE_COLUMNS, read_table
-from lapsewise.sources.storage import finished
+from lapsewise.sources.storage import finished, latest_release, numbered, release
 
 # Columns a change event carries besides its id, time and operation.
 CHANGE_PAYLOAD = tuple(c for c in ORDER_LINE_COLUMNS if c not in ("line_id", "loaded_at"))
@@ -59,50 +60,128 @@ def apply_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
     return merged.where(~changed | (F.col("c.op") != "D")).select(*cols)
 
 
-def _stored(df: DataFrame, changed_at: str, change_id: str, deleted) -> DataFrame:
-    """A stored row is a line with the change behind it; loaded lines have none."""
-    return df.select(
-        *ORDER_LINE_COLUMNS, F.expr(changed_at).cast("timestamp").alias("applied_at"),
-        F.expr(change_id).cast("bigint").alias("applied_change"), F.lit(deleted).alias("deleted"),
-    )
+STATE_COLUMNS = (*ORDER_LINE_COLUMNS, "deleted", "last_changed_at", "last_change_id")
+MOST_BATCHES = 8
+
+
+def loaded_states(lines: DataFrame) -> DataFrame:
+    """Loaded lines in the shape of a snapshot: no change lies behind them."""
+    return current_loaded_lines(lines).select(
+        *ORDER_LINE_COLUMNS, F.lit(False).alias("deleted"),
+        F.lit(None).cast("timestamp").alias("last_changed_at"), F.lit(None).cast("bigint").alias("last_change_id"))
+
+
+def changed_states(changes: DataFrame) -> DataFrame:
+    """The deciding change of each line in the shape of a snapshot; a deleted line keeps nothing but its id."""
+    latest = latest_changes(changes).withColumn("loaded_at", F.col("changed_at"))
+    deleted = F.col("op") == "D"
+    return latest.select(
+        "line_id", *[F.when(~deleted, F.col(c)).alias(c) for c in ORDER_LINE_COLUMNS if c != "line_id"],
+        deleted.alias("deleted"), F.col("changed_at").alias("last_changed_at"), F.col("change_id").cast("bigint").alias("last_change_id"))
+
+
+def newest_states(states: DataFrame) -> DataFrame:
+    """One row per line_id: the latest change decides, and only without any the latest load."""
+    newest = Window.partitionBy("line_id").orderBy(*map(F.desc_nulls_last, ("last_changed_at", "last_change_id", "loaded_at")))
+    return states.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").select(*STATE_COLUMNS)
+
+
+def merged_snapshot(snapshot: DataFrame, recent: DataFrame) -> DataFrame:
+    """``snapshot`` with ``recent`` states merged in; lines without recent ones are neither ranked nor sorted."""
+    touched = recent.select("line_id").distinct()
+    contested = snapshot.join(touched, "line_id", "left_semi").unionByName(recent)
+    return snapshot.join(touched, "line_id", "left_anti").select(*STATE_COLUMNS).unionByName(newest_states(contested))
+
+
+def live_lines(snapshot: DataFrame) -> DataFrame:
+    return snapshot.where(~F.col("deleted")).select(*ORDER_LINE_COLUMNS)
+
+
+def _stored_parts(spark: SparkSession, path: str) -> tuple[DataFrame | None, list[str], int]:
+    """(snapshot, batches written since, number that no batch has yet)."""
+    base = latest_release(spark, f"{path}/snapshots")
+    numbers = [n for n in numbered(spark, f"{path}/batches") if n > (base or 0)]
+    batches = [batch for n in numbers if finished(spark, batch := f"{path}/batches/{n}")]
+    snapshot = None if base is None else spark.read.parquet(f"{path}/snapshots/{base}/lines")
+    return snapshot, batches, max([base or 0, *numbers]) + 1
+
+
+def _append(rows: DataFrame, path: str, known: Column) -> None:
+    """Adds a batch of the states in ``rows`` that the table has not passed already, which ``known`` tells."""
+    spark = rows.sparkSession
+    snapshot, batches, number = _stored_parts(spark, path)
+    old = [snapshot] if snapshot is not None else []
+    old += [spark.read.schema(rows.schema).parquet(*batches)] if batches else []
+    for states in old:
+        states = states.select("line_id", "loaded_at", "last_changed_at", "last_change_id")
+        rows = rows.alias("new").join(states.alias("old"), (F.col("new.line_id") == F.col("old.line_id")) & known, "left_anti")
+    rows.write.parquet(f"{path}/batches/{number}")
 
 
 def write_current_lines(lines: DataFrame, path: str) -> None:
-    """Brings the loaded lines into a current-lines table: all at first, later those that it does not hold yet.
+    """Brings the loaded lines into a current-lines table: all at first, later those that it does not hold yet."""
+    _append(loaded_states(lines), path, F.expr("old.last_changed_at is not null or old.loaded_at >= new.loaded_at"))
+
 
-    A write that was cut off is made up for by the next one; rows then stored twice are read as one.
+def merge_changes(spark: SparkSession, path: str, changes: DataFrame, most_batches: int = MOST_BATCHES) -> None:
+    """Merges a batch of change events, which may come late, twice and in any order.
+
+    Once more than ``most_batches`` batches have come together, they are folded into a new snapshot.
     """
-    rows = _stored(current_loaded_lines(lines), "null", "null", False)
-    if finished(lines.sparkSession, f"{path}/loaded"):
-        known = lines.sparkSession.read.schema(rows.schema).parquet(f"{path}/loaded")
-        known = known.select(F.col("line_id").alias("known_id"), F.col("loaded_at").alias("known_at"))
-        same = F.col("line_id").eqNullSafe(F.col("known_id")) & F.col("loaded_at").eqNullSafe(F.col("known_at"))
-        rows = rows.join(known, same, "left_anti")
-    rows.write.mode("append").parquet(f"{path}/loaded")
+    later = "(old.last_changed_at, old.last_change_id) >= (new.last_changed_at, new.last_change_id)"
+    _append(changed_states(changes), path, F.expr(f"old.last_changed_at is not null and {later}"))
+    if len(_stored_parts(spark, path)[1]) > most_batches:
+        compact(spark, path)
 
 
-def merge_changes(spark: SparkSession, path: str, changes: DataFrame) -> None:
-    """Appends the deciding change of each line in a batch, unless it is stored already.
+def compact(spark: SparkSession, path: str) -> None:
+    """Folds all batches into a new snapshot, which replaces the old one as a whole once it is complete."""
+    _, batches, number = _stored_parts(spark, path)
+    if batches:
+        release(spark, f"{path}/snapshots", number - 1, {"lines": _current_states(spark, path)})
 
-    Events may come late, twice and in any batches: a line's greatest (changed_at,
-    change_id) decides when the table is read.
-    """
-    batch = latest_changes(changes).withColumn("loaded_at", F.col("changed_at"))
-    batch = _stored(batch, "changed_at", "change_id", F.col("op") == "D")
-    if finished(spark, f"{path}/changed"):
-        known = spark.read.schema(batch.schema).parquet(f"{path}/changed").select("applied_change", "line_id")
-        batch = batch.join(known, ["applied_change", "line_id"], "left_anti").select(*batch.columns)
-    batch.write.mode("append").parquet(f"{path}/changed")
+
+def _current_states(spark: SparkSession, path: str) -> DataFrame:
+    snapshot, batches, _ = _stored_parts(spark, path)
+    if not batches:
+        return snapshot
+    recent = spark.read.parquet(*batches)
+    return newest_states(recent) if snapshot is None else merged_snapshot(snapshot, recent)
 
 
 def read_current_lines(spark: SparkSession, path: str) -> DataFrame:
     """The live rows of a stored current-lines table, in the order-line shape."""
-    stored = spark.read.parquet(f"{path}/loaded")
-    if finished(spark, f"{path}/changed"):
-        stored = stored.unionByName(spark.read.schema(stored.schema).parquet(f"{path}/changed"))
-    newest = Window.partitionBy("line_id").orderBy(*map(F.desc_nulls_last, ("applied_at", "applied_change", "loaded_at")))
-    ranked = stored.withColumn("_rank", F.row_number().over(newest))
-    return ranked.where((F.col("_rank") == 1) & ~F.col("deleted")).select(*ORDER_LINE_COLUMNS)
+    return live_lines(_current_states(spark, path))
+
+
+def states_between(lines: DataFrame, changes: DataFrame, since: _dt.datetime | None, before: _dt.datetime, late_days: int = 0) -> DataFrame:
+    """States from lines loaded and changes made from ``since`` (null: ever) to, not including, ``before``.
+
+    Changes are taken from ``late_days`` earlier on, as events may arrive that long after they happened.
+    """
+    lines, changes = lines.where(F.col("loaded_at") < F.lit(before)), changes.where(F.col("changed_at") < F.lit(before))
+    if since is not None:
+        lines = lines.where(F.col("loaded_at") >= F.lit(since))
+        changes = changes.where(F.col("changed_at") >= F.lit(since - _dt.timedelta(days=late_days)))
+    return newest_states(loaded_states(lines).unionByName(changed_states(changes)))
+
+
+def write_snapshot(lines: DataFrame, changes: DataFrame, before: _dt.datetime, path: str, late_days: int = 90) -> DataFrame:
+    """Stores the state of every line at ``before``, deleted ones included, and returns it.
+
+    An earlier snapshot in ``path`` is built upon: only rows since then are read, and changes of the
+    ``late_days`` before it again, in case some arrived late. The new snapshot is a release of its own, so readers see it whole or not at all.
+    """
+    spark, wanted = lines.sparkSession, int(before.timestamp())
+    stored = [(at, latest_release(spark, f"{path}/{at}")) for at in numbered(spark, path) if at <= wanted]
+    at, number = max(((at, n) for at, n in stored if n is not None), default=(None, None))
+    since = None if at is None else _dt.datetime.fromtimestamp(at, _dt.timezone.utc)
+    states = states_between(lines, changes, since, before, late_days)
+    if at is not None:
+        states = merged_snapshot(spark.read.parquet(f"{path}/{at}/{number}/lines"), states)
+    new = max(numbered(spark, f"{path}/{wanted}"), default=0) + 1
+    release(spark, f"{path}/{wanted}", new, {"lines": states})
+    return spark.read.parquet(f"{path}/{wanted}/{new}/lines")
 
 
 def order_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,14 +118,10 @@ def analysis_date_of(lines: DataFrame) -> Column:
 def line_violations(lines: DataFrame) -> DataFrame:
     """Distinct rows lacking a customer, order or date (one row per missing column), and
     customers recorded under more than one exact name."""
-    rows = lines.dropDuplicates(["line_id"])
-    checks = (("customer_id", "missing_customer_id"), ("order_id", "missing_order_id"), ("order_date", "missing_order_date"))
-    missing = None
-    for col, kind in checks:
-        part = rows.where(F.col(col).isNull()).select(
-            F.lit(kind).alias("kind"), F.col("line_id").cast("string").alias("subject"), F.lit(None).cast("bigint").alias("detail")
-        )
-        missing = part if missing is None else missing.unionByName(part)
+    keys = ("customer_id", "order_id", "order_date")
+    rows = lines.where(~has_keys()).select("line_id", *keys).dropDuplicates(["line_id"])
+    kinds = F.filter(F.array(*(F.when(F.col(c).isNull(), F.lit(f"missing_{c}")) for c in keys)), lambda kind: kind.isNotNull())
+    missing = rows.select(F.explode(kinds).alias("kind"), F.col("line_id").cast("string").alias("subject"), F.lit(None).cast("bigint").alias("detail"))
     names = (
         lines.where(F.col("customer_id").isNotNull() & F.col("customer_name").isNotNull())
         .select("customer_id", "customer_name").distinct()
@@ -138,15 +134,10 @@ def line_violations(lines: DataFrame) -> DataFrame:
 
 def repeated_line_ids(lines: DataFrame) -> DataFrame:
     """Line ids stored more than once, with copy counts, whether the copies are identical, and load times."""
-    per_line = lines.groupBy("line_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(F.struct(*[F.col(c) for c in lines.columns])).alias("variants"),
-        F.min("loaded_at").alias("first_loaded_at"),
-        F.max("loaded_at").alias("last_loaded_at"),
-    )
-    return per_line.where(F.col("copies") > 1).select(
-        F.col("line_id").cast("bigint").alias("line_id"),
-        F.col("copies").cast("bigint").alias("copies"),
-        (F.col("variants") == 1).alias("identical"),
-        "first_loaded_at", "last_loaded_at",
-    )
+    repeated = lines.groupBy("line_id").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"),
+    ).where(F.col("copies") > 1)
+    # Only the rows of repeated ids are compared in all columns.
+    unlike = lines.join(repeated.select("line_id"), "line_id", "left_semi").distinct().groupBy("line_id").agg(F.count(F.lit(1)).alias("variants"))
+    return repeated.join(unlike, "line_id").select(
+        F.col("line_id").cast("bigint").alias("line_id"), "copies", (F.col("variants") == 1).alias("identical"), "first_loaded_at", "last_loaded_at")

@@ -38,7 +38,45 @@ def job_table_path(spark: SparkSession, name: str) -> str:
     return root.rstrip("/") + "/lapsewise-tables/" + name
 
 
+def _at(spark: SparkSession, path: str):
+    """(file system, path) in the form that the session's storage layer takes."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
 def finished(spark: SparkSession, path: str) -> bool:
     """True if a write to ``path`` has ended well, which Spark marks with an empty file."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+    system, marker = _at(spark, f"{path}/_SUCCESS")
+    return system.exists(marker)
+
+
+def numbered(spark: SparkSession, path: str) -> list[int]:
+    """The numbers that name folders in ``path``, ascending."""
+    system, folder = _at(spark, path)
+    names = [entry.getPath().getName() for entry in system.listStatus(folder)] if system.exists(folder) else []
+    return sorted(int(name) for name in names if name.isdigit())
+
+
+def release(spark: SparkSession, path: str, number: int, tables: dict[str, DataFrame]) -> None:
+    """Writes ``tables`` into the folder ``number`` of ``path`` and then makes them visible, all at once.
+
+    Readers follow ``latest_release``, which sees only releases with the marker that is written last. A write that
+    was cut off leaves the release before it in force and may be repeated.
+    """
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(f"{path}/{number}/{name}")
+    mark_released(spark, path, number)
+
+
+def mark_released(spark: SparkSession, path: str, number: int) -> None:
+    system, marker = _at(spark, f"{path}/{number}/_RELEASED")
+    system.create(marker, True).close()
+
+
+def latest_release(spark: SparkSession, path: str) -> int | None:
+    """The greatest number of a complete release."""
+    for number in reversed(numbered(spark, path)):
+        system, marker = _at(spark, f"{path}/{number}/_RELEASED")
+        if system.exists(marker):
+            return number
+    return None
