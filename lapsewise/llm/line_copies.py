@@ -70,20 +70,40 @@ def _near_lines(first: DataFrame, edits: int, least: int) -> DataFrame:
     return later.join(earlier, together & close, "left_semi").select("hash").distinct()
 
 
-def without_line_copies(documents: DataFrame, edits: int = EDITS, least: int = LEAST_CHARACTERS) -> DataFrame:
+def _spared(repeats: DataFrame, documents: DataFrame, copy_share: float) -> DataFrame:
+    """``repeats`` without the lines that copies share with the document they copy.
+
+    A document is a copy of the earlier one in which most of its characters first stood, if these are at least ``copy_share`` of its own.
+    """
+    own, origin = F.struct("place.doc_id", "place.tie"), F.struct("first.doc_id", "first.tie")
+    shared = repeats.where(own != origin).groupBy(own.alias("own"), origin.alias("origin")).agg(F.sum("length").alias("shared"))
+    most = shared.groupBy("own").agg(F.max(F.struct("shared", "origin")).alias("most"))
+    sizes = documents.select(F.struct(F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id"), F.xxhash64("text").alias("tie")).alias("own"), F.length("text").alias("size")).distinct()
+    copies = most.join(sizes, "own").where(F.col("most.shared") >= copy_share * F.col("size")).select("own", F.col("most.origin").alias("copied"))
+    known = repeats.withColumn("own", own).join(copies, "own", "left")
+    return known.where(F.col("copied").isNull() | ((F.col("place") != F.col("first")) & (origin != F.col("copied"))))
+
+
+def without_line_copies(documents: DataFrame, edits: int = EDITS, least: int = LEAST_CHARACTERS, copy_share: float | None = None) -> DataFrame:
     """``documents`` with the text left and the columns n_lines and n_removed, replacing any of these names.
 
     A line of at least ``least`` characters goes if an earlier line, in a document of smaller
     id or before it in its own, is equal or within ``edits`` edits of it. Lines end at a line
     feed. A null text stays null and has no lines. Rows without an id come first; rows
     equal in id and text are treated alike.
+
+    With ``copy_share``, a document of which at least that share of the characters first stood in one earlier
+    document keeps the lines of that document. It is a copy as a whole, to be dropped as such by a later
+    step, which could not tell it any more from the few lines in which it differs.
     """
-    lines = _lines(documents, least).select("hash", F.struct("doc_id", "tie", "no").alias("place"), "line")
+    sized = () if copy_share is None else ("length",)
+    lines = _lines(documents, least).select("hash", F.struct("doc_id", "tie", "no").alias("place"), "line", *sized)
     places = kept(lines.drop("line"), "line-places")
     first = kept(lines.groupBy("hash").agg(F.min("place").alias("place"), F.min("line").alias("line")), "first-lines")
     near = _near_lines(first, edits, least).withColumn("near", F.lit(True))
     marks = first.select("hash", F.col("place").alias("first")).join(near, "hash", "left")
-    gone = places.join(marks, "hash").where("near or place != first").select("place.*")
+    gone = places.join(marks, "hash").where("near or place != first")
+    gone = (gone if copy_share is None else _spared(gone, documents, copy_share)).select("place.*")
     gone = gone.groupBy("doc_id", "tie").agg(F.collect_set("no").alias("gone")).select(F.col("doc_id").alias("gone_id"), F.col("tie").alias("gone_tie"), "gone")
     match = (F.coalesce("doc_id", F.lit(-(2**63))) == F.col("gone_id")) & (F.xxhash64("text") == F.col("gone_tie"))
     names = [F.col(c) for c in documents.columns if c not in ("text", "n_lines", "n_removed")]

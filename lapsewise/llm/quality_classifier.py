@@ -13,8 +13,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -93,15 +93,17 @@ def train(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
     one = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
     chosen = one.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     texts = documents.select("doc_id", "text").join(chosen, "doc_id").select("label", "text")
-    sample = texts.mapInArrow(_sampled_features, "label int, keys binary, values binary").toPandas()
+    sample = texts.mapInArrow(_sampled_features, "label int, keys binary, values binary").toArrow()
     return _follow_the_leader(sample)
 
 
-def _follow_the_leader(sample: pd.DataFrame, rate: float = 0.5, l1: float = 1e-4, l2: float = 1e-3, passes: int = 4) -> QualityModel:
-    if sample.empty:
+def _follow_the_leader(sample: pa.Table, rate: float = 0.5, l1: float = 1e-4, l2: float = 1e-3, passes: int = 4) -> QualityModel:
+    if not sample.num_rows:
         return QualityModel(np.zeros(WEIGHTS, np.float32), 20.0)
-    rows = sorted(zip(sample["label"], sample["keys"], sample["values"]), key=lambda r: (r[1], r[2], r[0]))
-    rows = [(y, np.append(np.frombuffer(k, np.int32), WEIGHTS), np.append(np.frombuffer(v, np.float32), 1.0)) for y, k, v in rows]
+    # Rows come in any order; sorted by what is in them, equal samples give equal models.
+    sample = sample.take(pc.sort_indices(sample, [(c, "ascending") for c in ("keys", "values", "label")])).combine_chunks()
+    labels = sample.column("label").to_pylist()
+    numbers = lambda column, row, kind: np.frombuffer(sample.column(column)[row].as_buffer(), kind)
     z, n = np.zeros(WEIGHTS + 1), np.zeros(WEIGHTS + 1)
 
     def weights(keys) -> np.ndarray:
@@ -110,15 +112,15 @@ def _follow_the_leader(sample: pd.DataFrame, rate: float = 0.5, l1: float = 1e-4
 
     order = np.random.default_rng(5)
     for _ in range(passes):
-        for i in order.permutation(len(rows)):
-            label, keys, values = rows[i]
+        for i in order.permutation(len(labels)):
+            keys, values = np.append(numbers("keys", i, np.int32), WEIGHTS), np.append(numbers("values", i, np.float32), 1.0)
             w = weights(keys)
-            gradient = (1.0 / (1.0 + np.exp(-np.clip(w @ values, -35, 35))) - label) * values
+            gradient = (1.0 / (1.0 + np.exp(-np.clip(w @ values, -35, 35))) - labels[i]) * values
             squares = gradient**2
             z[keys] += gradient - (np.sqrt(n[keys] + squares) - np.sqrt(n[keys])) / rate * w
             n[keys] += squares
-    learned = weights(slice(None))
-    return QualityModel(learned[:-1].astype(np.float32), float(learned[-1]))
+    learned = np.concatenate([weights(slice(i, i + 65536)).astype(np.float32) for i in range(0, WEIGHTS + 1, 65536)])
+    return QualityModel(learned[:-1], float(learned[-1]))
 
 
 def with_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
