@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 from lapsewise.llm import line_copies, quality_classifier, sequence_packing, shingle_join, source_mix
 from lapsewise.llm.workspace import kept
 
+# Share of a document's characters in lines of one earlier document that makes it a copy of that one.
+COPY_SHARE = 0.7
+# Longer than most documents, so that few are cut where a block drawn for the mix ends.
+MIX_BLOCK_WORDS = 1024
+
 
 def _measured(docs: DataFrame, columns: list[str]) -> DataFrame:
     """The given columns, with n_chars for the text as it is now."""
@@ -29,8 +34,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without lines that repeat an earlier one; documents of which nothing else was left go."""
-    left = line_copies.without_line_copies(docs)
+    """Texts without lines that repeat an earlier one; documents of which nothing else was left go.
+
+    Copies of one document stay whole for the next stage, which keeps one of them.
+    """
+    left = line_copies.without_line_copies(docs, copy_share=COPY_SHARE)
     return _measured(left.where("n_removed = 0 or btrim(text, ' \\t\\n\\r') != ''"), docs.columns)
 
 
@@ -41,7 +49,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in the amounts that the sources' weights ask for; one taken twice or with gaps has several rows."""
-    return _measured(source_mix.mixed_documents(docs), docs.columns)
+    return _measured(source_mix.mixed_documents(docs, block_words=MIX_BLOCK_WORDS), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
