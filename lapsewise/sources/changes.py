@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewise.sources.order_lines import ORDER_LINE_COLUMNS, read_table
-from lapsewise.sources.storage import finished, latest_release, numbered, release
+from lapsewise.sources.storage import latest_release, numbered, release, stored_parts
 
 # Columns a change event carries besides its id, time and operation.
 CHANGE_PAYLOAD = tuple(c for c in ORDER_LINE_COLUMNS if c not in ("line_id", "loaded_at"))
@@ -97,23 +97,12 @@ def live_lines(snapshot: DataFrame) -> DataFrame:
     return snapshot.where(~F.col("deleted")).select(*ORDER_LINE_COLUMNS)
 
 
-def _stored_parts(spark: SparkSession, path: str) -> tuple[DataFrame | None, list[str], int]:
-    """(snapshot, batches written since, number that no batch has yet)."""
-    base = latest_release(spark, f"{path}/snapshots")
-    numbers = [n for n in numbered(spark, f"{path}/batches") if n > (base or 0)]
-    batches = [batch for n in numbers if finished(spark, batch := f"{path}/batches/{n}")]
-    snapshot = None if base is None else spark.read.parquet(f"{path}/snapshots/{base}/lines")
-    return snapshot, batches, max([base or 0, *numbers]) + 1
-
-
 def _append(rows: DataFrame, path: str, known: Column) -> None:
     """Adds a batch of the states in ``rows`` that the table has not passed already, which ``known`` tells."""
     spark = rows.sparkSession
-    snapshot, batches, number = _stored_parts(spark, path)
-    old = [snapshot] if snapshot is not None else []
-    old += [spark.read.schema(rows.schema).parquet(*batches)] if batches else []
-    for states in old:
-        states = states.select("line_id", "loaded_at", "last_changed_at", "last_change_id")
+    snapshot, batches, number = stored_parts(spark, path)
+    for part in filter(None, ([snapshot] if snapshot else [], batches)):
+        states = spark.read.schema(rows.schema).parquet(*part).select("line_id", "loaded_at", "last_changed_at", "last_change_id")
         rows = rows.alias("new").join(states.alias("old"), (F.col("new.line_id") == F.col("old.line_id")) & known, "left_anti")
     rows.write.parquet(f"{path}/batches/{number}")
 
@@ -130,23 +119,23 @@ def merge_changes(spark: SparkSession, path: str, changes: DataFrame, most_batch
     """
     later = "(old.last_changed_at, old.last_change_id) >= (new.last_changed_at, new.last_change_id)"
     _append(changed_states(changes), path, F.expr(f"old.last_changed_at is not null and {later}"))
-    if len(_stored_parts(spark, path)[1]) > most_batches:
+    if len(stored_parts(spark, path)[1]) > most_batches:
         compact(spark, path)
 
 
 def compact(spark: SparkSession, path: str) -> None:
     """Folds all batches into a new snapshot, which replaces the old one as a whole once it is complete."""
-    _, batches, number = _stored_parts(spark, path)
+    _, batches, number = stored_parts(spark, path)
     if batches:
-        release(spark, f"{path}/snapshots", number - 1, {"lines": _current_states(spark, path)})
+        release(spark, f"{path}/snapshots", number - 1, {"rows": _current_states(spark, path)})
 
 
 def _current_states(spark: SparkSession, path: str) -> DataFrame:
-    snapshot, batches, _ = _stored_parts(spark, path)
+    snapshot, batches, _ = stored_parts(spark, path)
     if not batches:
-        return snapshot
+        return spark.read.parquet(snapshot)
     recent = spark.read.parquet(*batches)
-    return newest_states(recent) if snapshot is None else merged_snapshot(snapshot, recent)
+    return merged_snapshot(spark.read.parquet(snapshot), recent) if snapshot else newest_states(recent)
 
 
 def read_current_lines(spark: SparkSession, path: str) -> DataFrame:

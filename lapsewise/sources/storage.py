@@ -80,3 +80,15 @@ def latest_release(spark: SparkSession, path: str) -> int | None:
         if system.exists(marker):
             return number
     return None
+
+
+def stored_parts(spark: SparkSession, path: str) -> tuple[str | None, list[str], int]:
+    """(snapshot, batches written since, next free number) of a table that grows by batches.
+
+    Batches are numbered folders; a snapshot is a release that holds all batches up to its own number. What a
+    write that was cut off left behind is passed over.
+    """
+    base = latest_release(spark, f"{path}/snapshots")
+    numbers = [n for n in numbered(spark, f"{path}/batches") if n > (base or 0)]
+    batches = [batch for n in numbers if finished(spark, batch := f"{path}/batches/{n}")]
+    return None if base is None else f"{path}/snapshots/{base}/rows", batches, max([base or 0, *numbers]) + 1

@@ -4,42 +4,43 @@ Every job reads a file stream with a declared schema, keeps its progress in
 the query's checkpoint folder, and gives the same final tables as one batch
 run over the whole input, however the input is split and wherever it stops.
 
-* Customer lifetime and monthly totals are streaming aggregates in update
-  mode. Each distinct count has its own ``dropDuplicates`` on the counted
+* Customer lifetime and monthly totals are one streaming aggregate each, in update
+  mode. Every distinct count has its own ``dropDuplicates`` on the counted
   pair (customer and order, customer and day, month and customer, ...), so
   Spark's checkpointed state store decides exactly once what is new; no batch
-  re-reads history. Each batch upserts the changed keys' current values into
-  a table partitioned by key bucket, which a replayed batch simply repeats.
+  re-reads history. New lines and new pairs run through the same query, so all figures of a row
+  come from the same input.
 * Export ingestion keeps the winning row per line_id in an update-mode
   aggregate, and writes each rejected row once through a de-duplicated stream.
+* A batch adds the current rows of the keys it changed to a table, and reading takes each key's newest
+  row. Nothing in force is overwritten, so a stop at any moment loses nothing, and a batch that is written
+  again changes nothing. Once several batches have come together they are folded into a snapshot.
 * Risk alerts union three de-duplicated branches (new lines, new orders, new
   days), so lifetime figures are sums of per-batch partials; touched
   customers are re-scored from those partials plus the last six months of
   lines, never from their whole history.
-* The change feed is merged into the bucketed current-lines table, keeping
+* The change feed is merged into the current-lines table, keeping
   the (changed_at, change_id) that produced each row, so late and repeated
-  events never overwrite newer ones.
-
-Intermediate results are checkpointed before a partition they were read from
-is overwritten.
+  events never replace newer ones.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from lapsewise.functions import rules as R
 from lapsewise.functions.numeric import round_money
 from lapsewise.sources import changes as change_feed
 from lapsewise.sources import raw_exports
 from lapsewise.sources.order_lines import has_keys
-from lapsewise.sources.storage import checkpointed
+from lapsewise.sources.storage import checkpointed, release, stored_parts
 
 DEFAULT_BUCKETS = 32
+MOST_BATCHES = 8
 
 
 def _bucket(col: str, buckets: int):
@@ -112,117 +113,100 @@ def _upsert_buckets(spark: SparkSession, fresh: DataFrame, table: str, key: str,
 
 # -- order lines ---------------------------------------------------------------
 
-def _run_keyed_aggregate(spark: SparkSession, aggregated: DataFrame, key: str, table: str, checkpoint: str,
-                         buckets: int) -> None:
-    """Runs an update-mode streaming aggregate; each batch upserts the changed keys' current values."""
+def _newest_rows(spark: SparkSession, table: str, keys: list[str], schema: StructType) -> DataFrame:
+    """Each key's row from the latest batch that has one, with that batch's number."""
+    snapshot, batches, _ = stored_parts(spark, table)
+    stored = StructType([*schema.fields, StructField("batch_id", LongType())])
+    paths = [*([snapshot] if snapshot else []), *batches]
+    rows = spark.read.schema(stored).parquet(*paths) if paths else spark.createDataFrame([], stored)
+    newest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
+    return rows.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank")
+
+
+def _run_keyed(spark: SparkSession, stream: DataFrame, keys: list[str], table: str, checkpoint: str) -> DataFrame:
+    """Runs a stream of changed rows into a table until it has caught up; returns the newest row of each key."""
+    schema = stream.schema
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = checkpointed(batch)
-        touched = [r[0] for r in fresh.select(_bucket(key, buckets)).distinct().collect()]
-        if touched:
-            _upsert_buckets(spark, fresh, table, key, touched, buckets)
+        _, batches, number = stored_parts(spark, table)
+        if len(batches) >= MOST_BATCHES:
+            release(spark, f"{table}/snapshots", number - 1, {"rows": _newest_rows(spark, table, keys, schema)})
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(f"{table}/batches/{number}")
 
     query = (
-        aggregated.writeStream.outputMode("update").foreachBatch(handle)
+        stream.writeStream.outputMode("update").foreachBatch(handle)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()
+    return _newest_rows(spark, table, keys, schema).drop("batch_id")
 
 
-def _distinct_count_stream(lines: DataFrame, group: str, item: str, name: str) -> DataFrame:
-    """Distinct ``item`` values per ``group``: Spark's state store keeps each pair's first arrival."""
-    return lines.select(group, item).dropDuplicates([group, item]).groupBy(group).agg(
-        F.count(F.lit(1)).alias(name)
-    )
+def _news(lines: DataFrame, columns: list[str], pairs: dict[str, list[str]]) -> DataFrame:
+    """New lines, with ``kind`` line, and the first arrival of each distinct combination in ``pairs``, named by its kind."""
+    def told(rows: DataFrame, kind: str) -> DataFrame:
+        return rows.select(*(F.col(c) if c in rows.columns else F.lit(None).cast(lines.schema[c].dataType).alias(c) for c in columns), F.lit(kind).alias("kind"))
 
+    found = told(lines.dropDuplicates(["line_id"]), "line")
+    for kind, pair in pairs.items():
+        found = found.unionByName(told(lines.select(*pair).dropDuplicates(pair), kind))
+    return found
 
-def stream_customer_lifetime(spark: SparkSession, source: str, workdir: str, files_per_batch: int | None = None,
-                             buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+
+def stream_customer_lifetime(spark: SparkSession, source: str, workdir: str, files_per_batch: int | None = None) -> DataFrame:
     """Keeps customer lifetime metrics current as order lines arrive; returns the customer table.
 
-    Three streaming aggregates, each exact and restart-safe through its
-    checkpointed state: line sums over lines de-duplicated by line_id, and
-    distinct orders and distinct order days over (customer, order) and
-    (customer, day) pairs. Each writes its changed customers in update mode.
+    One streaming aggregate, exact and restart-safe through its checkpointed state: sums over lines
+    de-duplicated by line_id, and counts of the distinct orders and order days of each customer.
     """
     from lapsewise.operators.customers import lifetime_from_features
 
-    schema = spark.read.parquet(source).schema
-
-    def lines():
-        return file_stream(spark, source, schema, files_per_batch).where(has_keys())
-
-    sums = lines().dropDuplicates(["line_id"]).groupBy("customer_id").agg(
+    lines = file_stream(spark, source, spark.read.parquet(source).schema, files_per_batch).where(has_keys())
+    columns = ["customer_id", "customer_name", "order_date", "sales", "profit"]
+    news = _news(lines, columns, {"order": ["customer_id", "order_id"], "day": ["customer_id", "order_date"]})
+    kind = F.col("kind")
+    customers = news.groupBy("customer_id").agg(
         F.min("customer_name").alias("customer_name"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
-        F.count(F.lit(1)).alias("line_count"),
+        F.count_if(kind == "line").alias("line_count"),
         F.sum("sales").alias("sales_sum"),
         F.count("sales").alias("sales_lines"),
         F.sum("profit").alias("profit_sum"),
+        F.count_if(kind == "order").alias("total_orders"),
+        F.count_if(kind == "day").alias("active_order_days"),
     )
-    parts = {
-        "sums": sums,
-        "orders": _distinct_count_stream(lines(), "customer_id", "order_id", "total_orders"),
-        "days": _distinct_count_stream(lines(), "customer_id", "order_date", "active_order_days"),
-    }
-    for name, agg in parts.items():
-        _run_keyed_aggregate(spark, agg, "customer_id", os.path.join(workdir, name),
-                             os.path.join(workdir, "checkpoint", name), buckets)
-    tables = {name: spark.read.parquet(os.path.join(workdir, name)).drop("bucket") for name in parts}
-    features = tables["sums"].join(tables["orders"], "customer_id").join(tables["days"], "customer_id")
-    return lifetime_from_features(features)
-
-
-def stream_monthly_totals(spark: SparkSession, source: str, workdir: str, files_per_batch: int | None = None,
-                          buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    return lifetime_from_features(_run_keyed(spark, customers, ["customer_id"], f"{workdir}/customers", f"{workdir}/checkpoint"))
+
+
+def stream_monthly_totals(spark: SparkSession, source: str, workdir: str, files_per_batch: int | None = None) -> DataFrame:
     """Running monthly totals over streamed order lines; a late line updates its own month.
 
     Exact sums over lines de-duplicated by line_id, and distinct customers and
-    orders per month, each kept in the stream's checkpointed state.
+    orders per month, all kept in the state of one stream.
     """
-    schema = spark.read.parquet(source).schema
-
-    def lines():
-        return (
-            file_stream(spark, source, schema, files_per_batch).where(has_keys())
-            .withColumn("order_month", R.month_start("order_date"))
-        )
-
-    sums = lines().dropDuplicates(["line_id"]).groupBy("order_month").agg(
-        F.sum("sales").alias("sales"), F.sum("profit").alias("profit")
-    )
-    parts = {
-        "sums": sums,
-        "customers": _distinct_count_stream(lines(), "order_month", "customer_id", "active_customers"),
-        "orders": _distinct_count_stream(lines(), "order_month", "order_id", "total_orders"),
-    }
-    for name, agg in parts.items():
-        _run_keyed_aggregate(spark, agg, "order_month", os.path.join(workdir, name),
-                             os.path.join(workdir, "checkpoint", name), buckets)
-    t = {name: spark.read.parquet(os.path.join(workdir, name)).drop("bucket") for name in parts}
-    joined = t["sums"].join(t["customers"], "order_month").join(t["orders"], "order_month")
-    return joined.select(
-        "order_month",
-        F.col("active_customers").cast("bigint").alias("active_customers"),
-        F.col("total_orders").cast("bigint").alias("total_orders"),
-        round_money(F.col("sales")).alias("total_sales"),
-        round_money(F.col("profit")).alias("total_profit"),
+    lines = file_stream(spark, source, spark.read.parquet(source).schema, files_per_batch).where(has_keys())
+    lines = lines.withColumn("order_month", R.month_start("order_date"))
+    pairs = {"customer": ["order_month", "customer_id"], "order": ["order_month", "order_id"]}
+    months = _news(lines, ["order_month", "sales", "profit"], pairs).groupBy("order_month").agg(
+        F.count_if(F.col("kind") == "customer").alias("active_customers"),
+        F.count_if(F.col("kind") == "order").alias("total_orders"),
+        F.sum("sales").alias("sales"), F.sum("profit").alias("profit"),
     )
+    stored = _run_keyed(spark, months, ["order_month"], f"{workdir}/months", f"{workdir}/checkpoint")
+    return stored.select(
+        "order_month", "active_customers", "total_orders",
+        round_money(F.col("sales")).alias("total_sales"), round_money(F.col("profit")).alias("total_profit"))
 
 
 # -- export rows -----------------------------------------------------------------
 
-def stream_clean_order_lines(spark: SparkSession, source: str, workdir: str, files_per_batch: int | None = None,
-                             buckets: int = DEFAULT_BUCKETS) -> tuple[DataFrame, DataFrame]:
+def stream_clean_order_lines(spark: SparkSession, source: str, workdir: str, files_per_batch: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Ingests export rows into the clean table and the quarantine; returns (clean, quarantine).
 
     Two streaming queries over the same files. Accepted rows feed an
     update-mode aggregate keeping, per line_id, the row with the greatest
-    (file_name, line_no); its changed lines are upserted by line bucket.
-    Rejected rows pass a ``dropDuplicates`` on (file_name, line_no) and are
-    written once each, per batch.
+    (file_name, line_no). Rejected rows pass a ``dropDuplicates`` on (file_name, line_no).
     """
-    table, quarantine = os.path.join(workdir, "clean"), os.path.join(workdir, "quarantine")
     payload = [c for c in raw_exports.CLEAN_COLUMNS if c != "line_id"]
 
     def rows():
@@ -233,20 +217,10 @@ def stream_clean_order_lines(spark: SparkSession, source: str, workdir: str, fil
     )
     kept = accepted.groupBy("line_id").agg(F.max(F.struct("_file", "_line_no", *payload)).alias("kept"))
     clean = kept.select("line_id", *[F.col("kept").getField(c).alias(c) for c in payload])
-    _run_keyed_aggregate(spark, clean, "line_id", table, os.path.join(workdir, "checkpoint", "clean"), buckets)
-
-    rejects = (
-        rows().where(F.col("reason").isNotNull()).select("file_name", "line_no", "row_id", "reason")
-        .dropDuplicates(["file_name", "line_no"])
-    )
-
-    def write_rejects(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)), quarantine, ["batch_id"])
-
-    run_until_caught_up(rejects, os.path.join(workdir, "checkpoint", "quarantine"), write_rejects)
-    clean_rows = spark.read.parquet(table).select(*raw_exports.CLEAN_COLUMNS)
-    rejected = spark.read.parquet(quarantine).drop("batch_id") if _exists(spark, quarantine) else None
-    return clean_rows, rejected
+    place = ["file_name", "line_no"]
+    rejects = rows().where(F.col("reason").isNotNull()).select(*place, "row_id", "reason").dropDuplicates(place)
+    return (_run_keyed(spark, clean, ["line_id"], f"{workdir}/clean", f"{workdir}/checkpoint/clean"),
+            _run_keyed(spark, rejects, place, f"{workdir}/quarantine", f"{workdir}/checkpoint/quarantine"))
 
 
 # -- change feed -------------------------------------------------------------------

@@ -90,7 +90,7 @@ def test_compaction_keeps_every_line(spark, scratch):
     for part in range(4):
         changes.merge_changes(spark, path, feed.where(feed.change_id % 4 == part), most_batches=2)
     # Two batches make a snapshot with the loaded lines, two more stay beside it.
-    assert len(storage.numbered(spark, f"{path}/snapshots")) == 1 and len(changes._stored_parts(spark, path)[1]) == 2
+    assert len(storage.numbered(spark, f"{path}/snapshots")) == 1 and len(storage.stored_parts(spark, path)[1]) == 2
     want = changes.apply_changes(ol.order_lines(spark, folder), feed)
     assert as_bag(changes.read_current_lines(spark, path).select(*want.columns).collect()) == as_bag(want.collect())
 

@@ -60,7 +60,7 @@ def test_monthly_totals_after_restart(spark, folder):
 
 def test_customer_lifetime_after_restart(spark, folder):
     result = _feed_and_run(
-        lambda src, work: incremental.stream_customer_lifetime(spark, src, work, files_per_batch=1, buckets=4),
+        lambda src, work: incremental.stream_customer_lifetime(spark, src, work, files_per_batch=1),
         os.path.join(folder, "order_lines.parquet"),
     )
     want = jobs.customer_lifetime(spark, folder)
@@ -69,7 +69,7 @@ def test_customer_lifetime_after_restart(spark, folder):
 
 def test_clean_lines_after_restart(spark, folder):
     result = _feed_and_run(
-        lambda src, work: incremental.stream_clean_order_lines(spark, src, work, files_per_batch=1, buckets=4),
+        lambda src, work: incremental.stream_clean_order_lines(spark, src, work, files_per_batch=1),
         os.path.join(folder, "orders_raw.parquet"),
     )
     clean, quarantine = result
@@ -110,3 +110,38 @@ def test_alert_scores_equal_batch_scores(spark, folder):
 
     want = risk.risk_indicators(ol.order_lines(spark, folder)).select("customer_id", "churn_risk_band")
     assert as_bag(recorded.collect()) == as_bag(want.collect())
+
+
+def test_a_stop_while_writing_loses_nothing(spark, folder, monkeypatch):
+    """The third write is cut off after its files and before its end; folding starts after two batches."""
+    source, work, writes = os.path.join(folder, "order_lines.parquet"), tempfile.mkdtemp(prefix="stream-work-"), []
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    for i, piece in enumerate(_split(source, 6)):
+        pq.write_table(piece, os.path.join(src, f"part-{i}.parquet"))
+    parts = incremental.stored_parts
+
+    def stopping(spark, table):
+        snapshot, batches, number = parts(spark, table)
+        writes.append(number)
+        if len(writes) == 3:
+            spark.range(5).write.parquet(f"{table}/batches/{number}")
+            os.remove(f"{table}/batches/{number}/_SUCCESS")
+            raise OSError("stopped for the test")
+        return snapshot, batches, number
+
+    monkeypatch.setattr(incremental, "MOST_BATCHES", 2)
+    monkeypatch.setattr(incremental, "stored_parts", stopping)
+    with pytest.raises(Exception, match="stopped for the test"):
+        incremental.stream_customer_lifetime(spark, src, work, files_per_batch=1)
+    got = incremental.stream_customer_lifetime(spark, src, work, files_per_batch=1)
+    want = jobs.customer_lifetime(spark, folder)
+    assert as_bag(got.select(*want.columns).collect()) == as_bag(want.collect())
+    assert parts(spark, f"{work}/customers")[0] is not None
+
+
+def test_empty_tables_give_no_rows(spark, folder):
+    empty = tempfile.mkdtemp(prefix="stream-src-")
+    for name in ("order_lines", "orders_raw"):
+        pq.write_table(pq.read_table(os.path.join(folder, f"{name}.parquet")).slice(0, 0), os.path.join(empty, f"{name}.parquet"))
+    for job in (jobs.stream_customer_lifetime, jobs.stream_monthly_totals, jobs.stream_clean_order_lines):
+        assert job(spark, empty).collect() == []
