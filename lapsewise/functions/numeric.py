@@ -79,8 +79,3 @@ def round_money(value) -> Column:
 def rint2(value) -> Column:
     """Round a double to 2 places the way NumPy does: rint(x * 100) / 100 (half to even on the binary value)."""
     return F.rint(_as_column(value).cast("double") * F.lit(100.0)) / F.lit(100.0)
-
-
-def exact_mean(total, count, scale: int = 2, in_scale: int = 4) -> Column:
-    """Exact mean ``total / count`` rounded half away from zero; null for an empty group."""
-    return exact_ratio(total, count, scale=scale, in_scale=in_scale)

@@ -139,14 +139,6 @@ SCORE_COMPONENTS = (
 )
 
 
-def churn_risk_score() -> Column:
-    """Sum of the six rule components over the standard column names."""
-    total = None
-    for _, component in SCORE_COMPONENTS:
-        total = component() if total is None else total + component()
-    return total.cast("int")
-
-
 def risk_band(score="churn_risk_score", rules: ChurnRules = DEFAULT_RULES) -> Column:
     return _banded(_col(score), rules.band_cuts, rules.band_labels)
 

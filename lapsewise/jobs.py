@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.operators import approximate, cohorts, customers, ranking, reports, revenue, risk
+from lapsewise.operators import approximate, cohorts, customers, drivers, ranking, reports, revenue, risk
 from lapsewise.plans import exports, history, models, outcomes, refresh
 from lapsewise.sources import changes, line_versions, publish, raw_exports, reconciliation, star, storage
 from lapsewise.sources import order_lines as ol
@@ -302,6 +302,10 @@ def repurchase_curve(spark, data_dir):
     return revenue.repurchase_curve(_lines(spark, data_dir))
 
 
+def churn_drivers(spark, data_dir):
+    return drivers.churn_drivers(_lines(spark, data_dir), risk_indicators(spark, data_dir))
+
+
 def risk_score_backtest(spark, data_dir):
     return outcomes.risk_score_backtest(_lines(spark, data_dir))
 

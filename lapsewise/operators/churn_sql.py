@@ -65,3 +65,31 @@ merged AS (
     FROM l FULL OUTER JOIN c ON l.line_id = c.line_id
 )
 SELECT {_LINE_COLUMNS}, loaded_at FROM merged WHERE op IS NULL OR op <> 'D'"""
+
+# Customers times quarters is small enough for a plain statement, not for a large table.
+REVENUE_RETENTION_BRIDGE_SQL = """
+WITH v AS (
+    SELECT DISTINCT * FROM order_lines WHERE customer_id IS NOT NULL AND order_id IS NOT NULL AND order_date IS NOT NULL
+), s AS (
+    SELECT customer_id, date_trunc('quarter', order_date)::DATE AS q, coalesce(sum(sales), 0) AS sales FROM v GROUP BY ALL
+), quarters AS (
+    SELECT unnest(generate_series(min(q), max(q), INTERVAL 3 MONTH))::DATE AS q FROM s
+), pairs AS (
+    SELECT quarters.q, now.sales AS now, before.sales AS before, f.first_q
+    FROM quarters CROSS JOIN (SELECT customer_id, min(q) AS first_q FROM s GROUP BY 1) f
+    LEFT JOIN s now ON now.customer_id = f.customer_id AND now.q = quarters.q
+    LEFT JOIN s before ON before.customer_id = f.customer_id AND before.q = quarters.q - INTERVAL 3 MONTH
+), sums AS (
+    SELECT q, coalesce(sum(before), 0) AS opening, coalesce(sum(now) FILTER (first_q = q), 0) AS new,
+           coalesce(sum(now) FILTER (before IS NULL AND first_q < q), 0) AS reactivated,
+           coalesce(sum(now - before) FILTER (now > before), 0) AS expansion,
+           coalesce(sum(before - now) FILTER (now < before), 0) AS contraction,
+           coalesce(sum(before) FILTER (now IS NULL), 0) AS lost, coalesce(sum(now), 0) AS closing
+    FROM pairs GROUP BY q
+)
+SELECT q AS quarter_start, opening::DECIMAL(28,4) AS opening_sales, new::DECIMAL(28,4) AS new_sales,
+       reactivated::DECIMAL(28,4) AS reactivated_sales, expansion::DECIMAL(28,4) AS expansion_sales,
+       contraction::DECIMAL(28,4) AS contraction_sales, lost::DECIMAL(28,4) AS lost_sales, closing::DECIMAL(28,4) AS closing_sales,
+       CASE WHEN opening <> 0 THEN round(100 * (opening + expansion - contraction - lost)::DOUBLE / opening::DOUBLE, 2) END::DECIMAL(18,2) AS net_retention_pct
+FROM sums
+"""

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -32,6 +32,7 @@ from lapsewise.config import ChurnRules, DEFAULT_RULES
 from lapsewise.operators.customers import customer_features
 from lapsewise.operators.risk import scored
 from lapsewise.sources.order_lines import analysis_date_value, keyed_lines
+from lapsewise.sources.storage import checkpointed
 
 FEATURES = (
     "days_since_last_order", "customer_lifespan_days", "total_orders", "active_order_days", "line_count",
@@ -59,7 +60,7 @@ def _assembled(label: str, estimator) -> Pipeline:
 
 
 def churn_training_set(lines: DataFrame, horizon_days: int = 90, rules: ChurnRules = DEFAULT_RULES):
-    d = analysis_date_value(lines)
+    d = analysis_date_value(lines) or _dt.date.max
     cutoff = d - _dt.timedelta(days=horizon_days)
     features = feature_table(lines, cutoff, rules)
     after = keyed_lines(lines, ("customer_id", "order_date")).where(
@@ -68,12 +69,17 @@ def churn_training_set(lines: DataFrame, horizon_days: int = 90, rules: ChurnRul
     labelled = features.join(after, "customer_id", "left").withColumn(
         "label", F.when(F.col("bought").isNull(), 1).otherwise(0).cast("int")
     ).drop("bought")
-    return labelled, cutoff
+    return checkpointed(labelled), cutoff
 
 
 def churn_propensity(lines: DataFrame, model_path: str | None = None, rules: ChurnRules = DEFAULT_RULES) -> DataFrame:
-    """Probability that each customer places no order in the 90 days after the cut-off, with the label."""
+    """Probability that each customer places no order in the 90 days after the cut-off, with the label.
+
+    Without customers before the cut-off there are no rows.
+    """
     labelled, _ = churn_training_set(lines, rules=rules)
+    if labelled.isEmpty():
+        return labelled.select("customer_id", F.lit(None).cast("double").alias("churn_probability"), "label")
     model = _assembled("label_d", LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0)).fit(
         labelled.withColumn("label_d", F.col("label").cast("double"))
     )
@@ -87,23 +93,15 @@ def churn_propensity(lines: DataFrame, model_path: str | None = None, rules: Chu
     )
 
 
-def score_with_saved_model(model_path: str, features: DataFrame) -> DataFrame:
-    """Applies a saved propensity pipeline to a feature table."""
-    model = PipelineModel.load(model_path)
-    return model.transform(features).select(
-        "customer_id", vector_to_array("probability")[1].cast("double").alias("churn_probability")
-    )
-
-
 def lifetime_value_forecast(lines: DataFrame, horizon_days: int = 365, model_path: str | None = None,
                             rules: ChurnRules = DEFAULT_RULES) -> DataFrame:
     """Forecast of each current customer's sales over the next ``horizon_days``.
 
     Trained on features as of D - horizon against the sales that followed;
     applied to features as of D. Returns customer_id, lifetime_sales (to date)
-    and forecast_sales (never negative).
+    and forecast_sales (never negative; null if no customer is old enough to learn from).
     """
-    d = analysis_date_value(lines)
+    d = analysis_date_value(lines) or _dt.date.max
     cutoff = d - _dt.timedelta(days=horizon_days)
     train_features = feature_table(lines, cutoff, rules)
     later = keyed_lines(lines, ("line_id", "customer_id", "order_id", "order_date", "sales")).where(
@@ -112,7 +110,9 @@ def lifetime_value_forecast(lines: DataFrame, horizon_days: int = 365, model_pat
     if "line_id" in later.columns:
         later = later.dropDuplicates(["line_id"])
     target = later.groupBy("customer_id").agg(F.sum("sales").cast("double").alias("future_sales"))
-    train = train_features.join(target, "customer_id", "left").fillna(0.0, subset=["future_sales"])
+    train = checkpointed(train_features.join(target, "customer_id", "left").fillna(0.0, subset=["future_sales"]))
+    if train.isEmpty():
+        return feature_table(lines, d, rules).select("customer_id", "lifetime_sales", F.lit(None).cast("double").alias("forecast_sales"))
     model = _assembled("future_sales", LinearRegression(maxIter=50, regParam=0.1, solver="normal")).fit(train)
     if model_path:
         model.write().overwrite().save(model_path)

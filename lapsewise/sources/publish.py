@@ -36,7 +36,3 @@ def export_csv(df: DataFrame, path: str) -> int:
     written = Observation()
     csv_ready(df).observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**_CSV).csv(path)
     return written.get["rows"]
-
-
-def read_csv_report(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.options(**_CSV, multiLine=True).csv(path)

@@ -60,16 +60,6 @@ def _calendar_date(y: Column, m: Column, d: Column) -> Column:
     return F.when(month_ok & d.between(1, 31) & (d <= last_day), F.date_add(first, d - 1))
 
 
-def parse_date(text: Column) -> Column:
-    """M/D/YYYY (leading zeros optional) or YYYY-MM-DD, checked against the calendar; otherwise null."""
-    def part(pattern: str, i: int) -> Column:
-        return F.regexp_extract(text, pattern, i).try_cast("int")
-
-    us = _calendar_date(part(_US_DATE, 3), part(_US_DATE, 1), part(_US_DATE, 2))
-    iso = _calendar_date(part(_ISO_DATE, 1), part(_ISO_DATE, 2), part(_ISO_DATE, 3))
-    return F.when(text.rlike(_US_DATE), us).when(text.rlike(_ISO_DATE), iso)
-
-
 def parse_money(text: Column) -> Column:
     """Decimal text after removing '$' and ','; null when absent or unparsable."""
     cleaned = F.regexp_replace(text, r"[$,]", "")

@@ -10,11 +10,11 @@ from decimal import Decimal
 import pytest
 
 from lapsewise import jobs
-from lapsewise.operators import revenue
+from lapsewise.operators import churn_sql, revenue
 from lapsewise.plans import outcomes
 from lapsewise.sources import order_lines as ol
 from tests import expected as E
-from tests.conftest import as_bag, data_dir, duck_rows
+from tests.conftest import as_bag, assert_same_rows, data_dir, duck_rows
 
 DAY = dt.timedelta(days=1)
 
@@ -123,3 +123,28 @@ def test_campaign_with_a_given_log(spark):
         rows.append((day, action, n, m, *back, E.share(back[0], n, 100), E.share(back[1], m, 100), extra))
     found = outcomes.campaign_effectiveness(ol.order_lines(spark, data_dir("odd")), contacts)
     assert as_bag(found.collect()) == as_bag(rows)
+
+
+def test_revenue_bridge_matches_sql(spark):
+    folder = data_dir("sf0.01")
+    assert_same_rows(jobs.revenue_retention_bridge(spark, folder), *duck_rows(folder, churn_sql.REVENUE_RETENTION_BRIDGE_SQL))
+
+
+def test_churn_drivers(spark):
+    lines = _lines("odd")
+    flags = {c["customer_id"]: c["churn_flag"] for c in E.customers(lines)}
+    having = defaultdict(set)
+    for customer, own in E.grouped(lines, "customer_id").items():
+        first = [x for x in own if x["order_date"] == min(y["order_date"] for y in own)]
+        traits = {(t, x[t]) for t in ("category", "region", "segment", "ship_mode") for x in first if x[t] is not None}
+        traits.add(("discounted", "yes" if any((x["discount"] or 0) > 0 for x in first) else "no"))
+        for a in traits:
+            having[*a, None, None].add(customer[0])
+            for b in traits:
+                if a[0] < b[0]:
+                    having[*a, *b].add(customer[0])
+    rows, churned = [], sum(flags.values())
+    for key, own in having.items():
+        gone = sum(flags[c] for c in own)
+        rows.append((*key, len(own), gone, E.share(gone, len(own), 100), E.share(gone * len(flags) - len(own) * churned, len(flags))))
+    assert as_bag(jobs.churn_drivers(spark, data_dir("odd")).collect()) == as_bag(rows)

@@ -38,3 +38,11 @@ def test_forecast_rows_and_signs(spark):
     out = jobs.lifetime_value_forecast(spark, d)
     assert out.count() == jobs.customer_lifetime(spark, d).count()
     assert out.where(F.col("forecast_sales") < 0).count() == 0
+
+
+def test_no_lines_and_a_short_history(spark):
+    lines = ol.order_lines(spark, data_dir("sf0.001"))
+    for job in (models.churn_propensity, models.lifetime_value_forecast):
+        assert job(lines.limit(0)).collect() == []
+    recent = lines.where("order_date >= '2024-12-01'")
+    assert {r["forecast_sales"] for r in models.lifetime_value_forecast(recent).collect()} == {None}
