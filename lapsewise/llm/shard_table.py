@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.llm.workspace import new_folder
+
 TABLE_SLOTS = 65_537
 SHARDS = 256
 
@@ -58,8 +60,18 @@ def with_shards(documents: DataFrame, shards: Sequence[str], key: str = "doc_id"
     return placed.join(F.broadcast(table), "slot").select(*placed.columns, "shard")
 
 
+def write_shards(documents: DataFrame, folder: str, shards: Sequence[str], key: str = "doc_id") -> DataFrame:
+    """Writes whole documents into one subfolder of ``folder`` for each shard; returns the table read back.
+
+    Rows are gathered by shard first, so a shard gets few files; Spark splits a shard that is too large for one task.
+    """
+    placed = with_shards(documents, shards, key)
+    placed.hint("rebalance", "shard").write.option("compression", "zstd").partitionBy("shard").parquet(folder)
+    return documents.sparkSession.read.schema(placed.schema).parquet(folder)
+
+
 def document_shards(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """doc_id, slot, shard and the characters of the text (0 for null) of every document."""
+    """doc_id, slot, shard and the characters of the text (0 for null) of every document, as found in newly written shards."""
     names = [f"shard-{i:05d}" for i in range(shards)]
-    placed = with_shards(documents.select("doc_id", "text"), names)
-    return placed.select("doc_id", "slot", "shard", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"))
+    stored = write_shards(documents.select("doc_id", "text"), new_folder(documents.sparkSession, "document-shards"), names)
+    return stored.select("doc_id", "slot", "shard", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"))

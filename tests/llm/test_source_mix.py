@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from lapsewise.llm.source_mix import mix_report, mixed_documents
+from lapsewise.llm.source_mix import mix_report, mixed_documents, source_targets
 
 
 def test_texts_of_a_partly_drawn_pass_have_no_gaps(spark):
@@ -28,3 +28,23 @@ def test_documents_taken_whole_keep_their_text(spark):
     frame = spark.createDataFrame([(1, " a  b\n", "x"), (2, "c", "x"), (3, None, "x")], "doc_id long, text string, source string")
     rows = mixed_documents(frame, share=2).groupBy("doc_id", "text").agg(F.count("*").alias("n")).orderBy("doc_id").collect()
     assert [tuple(r) for r in rows] == [(1, " a  b\n", 2), (2, "c", 2)]
+
+
+def test_report_against_plain_sums(spark):
+    """Invented rows: a source of most words, missing and repeated ids, texts without words, and columns named like those of the report."""
+    sizes = [(i, 1 + i * 7 % 90, "big" if i % 3 else f"s{i % 4}") for i in range(300)]
+    rows = [(i, "w " * n, s, 0, "own") for i, n, s in sizes] + [(None, "a b c", None, 0, ""), (7, "w " * 50, "big", 0, ""), (7, "w " * 50, "big", 0, ""), (8, None, "none", 0, ""), (9, " \n", "none", 0, "")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, size int, target string")
+    found = mix_report(frame, block_words=4).collect()
+    words = {}
+    for _, text, source, *_ in rows:
+        words[source] = words.get(source, 0) + len((text or "").split())
+    targets = source_targets(words)
+    assert len(found) == len(rows) and sorted(r["size"] for r in found) == sorted(len((r[1] or "").split()) for r in rows)
+    for source, total in words.items():
+        own = [r for r in found if r["source_size"] == total and abs(r["target"] - targets[source]) < 1e-6]
+        assert own and abs(sum(r["taken"] for r in own) - targets[source]) <= 4
+    assert all(0 <= r["taken"] <= 2 * r["size"] for r in found)
+    again = mix_report(frame.repartition(5), block_words=4).collect()
+    assert sorted(map(str, again)) == sorted(map(str, found))
+    assert mix_report(frame.limit(0)).collect() == []
