@@ -19,30 +19,45 @@ from lapsewise.llm.workspace import kept
 
 EDITS = 2
 LEAST_CHARACTERS = 20
+LEAST_EQUAL_CHARACTERS = 8
 BLOCK_LINES = 2000
+FILTER_WORDS = 1 << 20
 
 
-def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
-    """(start from 0, size) of a segment of a line of ``length`` characters."""
-    base, longer = F.floor(length / (edits + 1)), length % (edits + 1)
-    before = F.greatest(F.lit(0), F.lit(number - edits - 1) + longer)
-    return base * number + before, base + (F.lit(number) >= F.lit(edits + 1) - longer).cast("int")
+def _segment(length: Column, number: Column, edits: int) -> tuple[Column, Column]:
+    """(start from 0, size) of a segment of a line of ``length`` characters; the last ones take what does not divide."""
+    size, longer = F.floor(length / (edits + 1)).cast("int"), length % (edits + 1)
+    return size * number + F.greatest(F.lit(0), number - edits - 1 + longer), size + (number >= edits + 1 - longer).cast("int")
 
 
-def _keys(line: Column, length: Column, edits: int) -> Column:
-    """All index keys (probe false) and probe keys of a line."""
-    found = []
+def _keys(lines: DataFrame, edits: int) -> DataFrame:
+    """(hash, key, indexed) of all keys of (hash, line, length): a line's own segments (indexed), and what may be a segment of others.
+
+    Of two lines of one length that differ by up to three edits, one finds the other without looking to the left.
+    The part of the line around each segment is exploded first: substrings are counted out over the whole string,
+    and code for all keys of a line at once is too long for the JVM to compile.
+    """
+    kinds = []
     for number in range(edits + 1):
-        start, size = _segment(length, number, edits)
-        found.append((F.lit(False), number, length, start, size))
+        wanted = []
         for shorter in range(edits + 1):
-            start, size = _segment(length - shorter, number, edits)
             low, high = max(-number, shorter - (edits - number)), min(number, shorter + edits - number)
-            found += [(F.lit(True), number, length - shorter, start + shift, size) for shift in range(low, high + 1)]
-    return F.array(*(
-        F.struct(probe.alias("probe"), F.xxhash64(F.lit(number), of, F.substring(line, (start + 1).cast("int"), size.cast("int"))).alias("key"))
-        for probe, number, of, start, size in found
-    ))
+            if not shorter and edits <= 3:
+                low = 0
+            wanted += [F.struct(F.lit(shorter).alias("shorter"), F.lit(shift).alias("shift")) for shift in range(low, high + 1)]
+        kinds.append(F.array(*wanted))
+
+    def around(number: Column) -> tuple[Column, Column]:
+        start, size = _segment(F.col("length"), number, edits)
+        return F.greatest(F.lit(0), start - 2 * edits), size + 4 * edits + 2
+
+    regions = [around(F.lit(i)) for i in range(edits + 1)]
+    parts = lines.select("hash", "length", F.posexplode(F.array(*(F.substring("line", start + 1, size) for start, size in regions))).alias("number", "part"))
+    parts = parts.select("*", F.explode(F.array(*kinds)[F.col("number")]).alias("kind"))
+    length = F.col("length") - F.col("kind.shorter")
+    start, size = _segment(length, F.col("number"), edits)
+    key = F.xxhash64("number", length, F.substring("part", start + F.col("kind.shift") - around(F.col("number"))[0] + 1, size))
+    return parts.select("hash", key.alias("key"), ((F.col("kind.shorter") == 0) & (F.col("kind.shift") == 0)).alias("indexed"))
 
 
 def _lines(documents: DataFrame, least: int) -> DataFrame:
@@ -51,21 +66,29 @@ def _lines(documents: DataFrame, least: int) -> DataFrame:
     return rows.withColumn("length", F.length("line")).where(F.col("length") >= least).withColumn("hash", F.xxhash64("line", "length"))
 
 
+def _likely(rows: DataFrame, wanted: DataFrame, hashed: str) -> DataFrame:
+    """``rows`` without most of those whose hash ``wanted`` lacks, by a broadcast table of at most FILTER_WORDS words of 64 bits."""
+    word, bit = F.pmod(hashed, F.lit(FILTER_WORDS)), F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(hashed, 32), F.lit(64)).cast("int"))
+    words = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.withColumn("word", word).join(F.broadcast(words), "word").where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
+
+
 def _near_lines(first: DataFrame, edits: int, least: int) -> DataFrame:
     """Hashes of the lines of which an unlike earlier line is a near copy; ``first`` has each line once, with its first place.
 
     A key that many lines share has them cut into blocks, and each pair of blocks is a join key of its own.
     """
-    long = first.where(F.length("line") >= max(least, edits + 1))
-    keys = long.select("hash", F.explode(_keys(F.col("line"), F.length("line"), edits)).alias("k")).select("hash", "k.key", "k.probe")
-    met = keys.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.min("probe").alias("only_probes"), F.count("*").alias("n"))
-    met = kept(met.where("low < high and not only_probes").select("key", F.ceil(F.col("n") / BLOCK_LINES).cast("int").alias("blocks")), "shared-keys")
-    shared = kept(keys.join(met, "key").distinct(), "line-keys").join(long, "hash")
+    long = first.where(F.col("length") >= max(least, edits + 1))
+    keys = _keys(long, edits)
+    met = keys.groupBy("key").agg(F.count("*").alias("n"), F.max("indexed").alias("indexed")).where("n > 1 and indexed")
+    met = kept(met.select("key", F.ceil(F.col("n") / BLOCK_LINES).cast("int").alias("blocks")), "shared-keys")
+    shared = kept(_likely(keys, met, "key").join(met, "key").distinct(), "line-keys")
+    shared = shared.join(_likely(long, shared, "hash"), "hash")
     shared = shared.withColumn("own", F.pmod(F.xxhash64(F.lit(7), "hash"), "blocks").cast("int")).withColumn("across", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    later = shared.select("key", "probe", "own", "across", "hash", "place", "line")
-    earlier = shared.select(F.col("key").alias("met"), (~F.col("probe")).alias("role"), F.col("across").alias("for"), F.col("own").alias("from"),
+    later = shared.select("key", "indexed", "own", "across", "hash", "place", "line")
+    earlier = shared.select(F.col("key").alias("met"), F.col("indexed").alias("found"), F.col("across").alias("for"), F.col("own").alias("from"),
                             F.col("hash").alias("other"), F.col("place").alias("before"), F.col("line").alias("text"))
-    together = (F.col("key") == F.col("met")) & (F.col("probe") == F.col("role")) & (F.col("own") == F.col("for")) & (F.col("across") == F.col("from"))
+    together = (F.col("key") == F.col("met")) & (F.col("own") == F.col("for")) & (F.col("across") == F.col("from")) & (F.col("indexed") | F.col("found"))
     close = (F.col("before") < F.col("place")) & (F.col("other") != F.col("hash")) & (F.levenshtein("line", "text", edits) >= 0)
     return later.join(earlier, together & close, "left_semi").select("hash").distinct()
 
@@ -84,12 +107,13 @@ def _spared(repeats: DataFrame, documents: DataFrame, copy_share: float) -> Data
     return known.where(F.col("copied").isNull() | ((F.col("place") != F.col("first")) & (origin != F.col("copied"))))
 
 
-def without_line_copies(documents: DataFrame, edits: int = EDITS, least: int = LEAST_CHARACTERS, copy_share: float | None = None) -> DataFrame:
+def without_line_copies(documents: DataFrame, edits: int = EDITS, least: int = LEAST_CHARACTERS,
+                        least_equal: int = LEAST_EQUAL_CHARACTERS, copy_share: float | None = None) -> DataFrame:
     """``documents`` with the text left and the columns n_lines and n_removed, replacing any of these names.
 
-    A line of at least ``least`` characters goes if an earlier line, in a document of smaller
-    id or before it in its own, is equal or within ``edits`` edits of it. Lines end at a line
-    feed. A null text stays null and has no lines. Rows without an id come first; rows
+    A line of at least ``least`` characters goes if an earlier one, in a document of smaller id or
+    before it in its own, is within ``edits`` edits of it; a line of at least ``least_equal``
+    characters goes if an earlier line is equal to it. Lines end at a line feed. A null text stays null and has no lines. Rows without an id come first; rows
     equal in id and text are treated alike.
 
     With ``copy_share``, a document of which at least that share of the characters first stood in one earlier
@@ -97,11 +121,11 @@ def without_line_copies(documents: DataFrame, edits: int = EDITS, least: int = L
     step, which could not tell it any more from the few lines in which it differs.
     """
     sized = () if copy_share is None else ("length",)
-    lines = _lines(documents, least).select("hash", F.struct("doc_id", "tie", "no").alias("place"), "line", *sized)
+    lines = _lines(documents, min(least, least_equal)).select("hash", F.struct("doc_id", "tie", "no").alias("place"), "line", *sized)
     places = kept(lines.drop("line"), "line-places")
-    first = kept(lines.groupBy("hash").agg(F.min("place").alias("place"), F.min("line").alias("line")), "first-lines")
+    first = kept(lines.groupBy("hash").agg(F.min("place").alias("place"), F.min("line").alias("line"), F.count("*").alias("n")).withColumn("length", F.length("line")), "first-lines")
     near = _near_lines(first, edits, least).withColumn("near", F.lit(True))
-    marks = first.select("hash", F.col("place").alias("first")).join(near, "hash", "left")
+    marks = kept(first.select("hash", F.col("place").alias("first"), "n").join(near, "hash", "left").where("near or n > 1").drop("n"), "line-marks")
     gone = places.join(marks, "hash").where("near or place != first")
     gone = (gone if copy_share is None else _spared(gone, documents, copy_share)).select("place.*")
     gone = gone.groupBy("doc_id", "tie").agg(F.collect_set("no").alias("gone")).select(F.col("doc_id").alias("gone_id"), F.col("tie").alias("gone_tie"), "gone")
