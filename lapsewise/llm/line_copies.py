@@ -62,13 +62,15 @@ def _keys(lines: DataFrame, edits: int) -> DataFrame:
 
 def _lines(documents: DataFrame, least: int) -> DataFrame:
     """(doc_id, tie, no, line, length, hash) of every line long enough; tie tells apart unlike texts of one id."""
-    rows = documents.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id"), F.xxhash64("text").alias("tie"), F.posexplode(F.split("text", "\n")).alias("no", "line"))
+    # Exploded as one row first: beside the lines, the hash of the whole text would be computed anew for each line.
+    whole = F.explode(F.array(F.struct(F.xxhash64("text").alias("tie"), F.split("text", "\n").alias("lines")))).alias("whole")
+    rows = documents.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id"), whole).select("doc_id", "whole.tie", F.posexplode("whole.lines").alias("no", "line"))
     return rows.withColumn("length", F.length("line")).where(F.col("length") >= least).withColumn("hash", F.xxhash64("line", "length"))
 
 
 def _likely(rows: DataFrame, wanted: DataFrame, hashed: str) -> DataFrame:
     """``rows`` without most of those whose hash ``wanted`` lacks, by a broadcast table of at most FILTER_WORDS words of 64 bits."""
-    word, bit = F.pmod(hashed, F.lit(FILTER_WORDS)), F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(hashed, 32), F.lit(64)).cast("int"))
+    word, bit = F.col(hashed).bitwiseAND(FILTER_WORDS - 1), F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, 58).cast("int"))
     words = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     return rows.withColumn("word", word).join(F.broadcast(words), "word").where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
 
