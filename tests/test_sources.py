@@ -36,3 +36,13 @@ def test_read_relation_by_format(spark, scratch):
     assert back.count() == lines.count()
     lines.createOrReplaceTempView("lines_for_read_test")
     assert ol.read_relation(spark, "lines_for_read_test").count() == lines.count()
+
+
+def test_tasks_follow_the_number_of_lines(spark, monkeypatch):
+    lines = ol.order_lines(spark, data_dir("sf0.001"))
+    monkeypatch.setattr(ol, "LINES_PER_TASK", 100)
+    per_task = ol.valid_lines(lines).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert len(per_task) == -(-lines.count() // 100)
+    assert max(per_task) < 300
+    assert sum(per_task) == lines.where(ol.has_keys()).select("line_id").distinct().count()
+    assert ol.valid_lines(lines, size=250).rdd.getNumPartitions() == 3
