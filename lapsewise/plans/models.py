@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from lapsewise.config import ChurnRules, DEFAULT_RULES
 from lapsewise.operators.customers import customer_features
 from lapsewise.operators.risk import scored
-from lapsewise.sources.order_lines import analysis_date_value, keyed_lines
+from lapsewise.sources.order_lines import analysis_date_value, keyed_lines, valid_lines
 from lapsewise.sources.storage import checkpointed
 
 FEATURES = (
@@ -104,11 +104,8 @@ def lifetime_value_forecast(lines: DataFrame, horizon_days: int = 365, model_pat
     d = analysis_date_value(lines) or _dt.date.max
     cutoff = d - _dt.timedelta(days=horizon_days)
     train_features = feature_table(lines, cutoff, rules)
-    later = keyed_lines(lines, ("line_id", "customer_id", "order_id", "order_date", "sales")).where(
-        (F.col("order_date") > F.lit(cutoff)) & (F.col("order_date") <= F.lit(d))
-    )
-    if "line_id" in later.columns:
-        later = later.dropDuplicates(["line_id"])
+    followed = lines.where((F.col("order_date") > F.lit(cutoff)) & (F.col("order_date") <= F.lit(d)))
+    later = valid_lines(followed, ("line_id", "customer_id", "order_id", "order_date", "sales"))
     target = later.groupBy("customer_id").agg(F.sum("sales").cast("double").alias("future_sales"))
     train = checkpointed(train_features.join(target, "customer_id", "left").fillna(0.0, subset=["future_sales"]))
     if train.isEmpty():
