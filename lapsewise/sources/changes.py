@@ -62,11 +62,30 @@ def apply_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
 
 STATE_COLUMNS = (*ORDER_LINE_COLUMNS, "deleted", "last_changed_at", "last_change_id")
 MOST_BATCHES = 8
+FILTER_WORDS = 2**20
+
+
+def split_by_ids(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows whose line_id may be among those of ``wanted``, rows whose line_id surely is not), without a shuffle of ``rows``.
+
+    A broadcast table of at most FILTER_WORDS words of 64 bits marks the hashes of the wanted ids.
+    """
+    hashed = F.xxhash64(F.col("line_id").cast("bigint"))
+    word, bit = hashed.bitwiseAND(FILTER_WORDS - 1), F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, 58).cast("int"))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    among = F.coalesce(F.col("_bits"), F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(among).select(*rows.columns), marked.where(~among).select(*rows.columns)
 
 
 def loaded_states(lines: DataFrame) -> DataFrame:
-    """Loaded lines in the shape of a snapshot: no change lies behind them."""
-    return current_loaded_lines(lines).select(
+    """Loaded lines in the shape of a snapshot: no change lies behind them.
+
+    Only ids are shuffled to find repeated ones; whole lines are compared among those alone.
+    """
+    repeated = lines.groupBy("line_id").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    contested, single = split_by_ids(lines, repeated)
+    return single.select(*ORDER_LINE_COLUMNS).unionByName(current_loaded_lines(contested)).select(
         *ORDER_LINE_COLUMNS, F.lit(False).alias("deleted"),
         F.lit(None).cast("timestamp").alias("last_changed_at"), F.lit(None).cast("bigint").alias("last_change_id"))
 
@@ -87,10 +106,9 @@ def newest_states(states: DataFrame) -> DataFrame:
 
 
 def merged_snapshot(snapshot: DataFrame, recent: DataFrame) -> DataFrame:
-    """``snapshot`` with ``recent`` states merged in; lines without recent ones are neither ranked nor sorted."""
-    touched = recent.select("line_id").distinct()
-    contested = snapshot.join(touched, "line_id", "left_semi").unionByName(recent)
-    return snapshot.join(touched, "line_id", "left_anti").select(*STATE_COLUMNS).unionByName(newest_states(contested))
+    """``snapshot`` with ``recent`` states merged in; lines without recent ones are neither shuffled nor ranked, but for a few."""
+    contested, rest = split_by_ids(snapshot, recent)
+    return rest.select(*STATE_COLUMNS).unionByName(newest_states(contested.unionByName(recent)))
 
 
 def live_lines(snapshot: DataFrame) -> DataFrame:
@@ -132,10 +150,10 @@ def compact(spark: SparkSession, path: str) -> None:
 
 def _current_states(spark: SparkSession, path: str) -> DataFrame:
     snapshot, batches, _ = stored_parts(spark, path)
-    if not batches:
-        return spark.read.parquet(snapshot)
-    recent = spark.read.parquet(*batches)
-    return merged_snapshot(spark.read.parquet(snapshot), recent) if snapshot else newest_states(recent)
+    # A batch has one row per line, as a snapshot has, so the first one serves until there is a snapshot.
+    first, *recent = filter(None, [snapshot, *batches])
+    states = spark.read.parquet(first)
+    return merged_snapshot(states, spark.read.parquet(*recent)) if recent else states
 
 
 def read_current_lines(spark: SparkSession, path: str) -> DataFrame:

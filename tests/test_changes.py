@@ -107,3 +107,11 @@ def test_later_runs_take_in_lines_loaded_since(spark, scratch):
         for _ in range(2):
             got = job(spark, folder)
             assert as_bag(got.collect()) == as_bag(want.select(*got.columns).collect())
+
+
+def test_only_lines_with_changes_or_copies_are_ranked(spark):
+    rows = spark.range(50_000).withColumnRenamed("id", "line_id")
+    wanted = spark.range(0, 50_000, 1000).withColumnRenamed("id", "line_id")
+    among, rest = changes.split_by_ids(rows, wanted)
+    assert among.join(wanted, "line_id").count() == 50 and among.count() < 100
+    assert among.count() + rest.count() == 50_000
