@@ -26,7 +26,8 @@ from lapsewise.llm.token_ids import encode_batch, gathered, tokenizer, tokenizer
 from lapsewise.llm.words import mixed, string_buffers
 
 VOCABULARY = "byte_bpe_50k.json"
-BATCH_BYTES = 4 << 20
+# Hashing needs several arrays of eight bytes for each byte of a batch.
+BATCH_BYTES = 1 << 20
 CHUNK_BYTES = 512
 _ROLLING_BYTES = 16
 _FACTOR = 0x9E3779B97F4A7C15
