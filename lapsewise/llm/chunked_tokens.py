@@ -8,7 +8,7 @@ places at which the text falls apart into words in any case is encoded anew and
 what the chunks had for it; the stretch grows until both chunks have an id that ends exactly at its edges.
 
 Nothing is shuffled: chunks are shared among the documents of a batch, words
-among all that a process encodes, which costs less than to send texts between tasks.
+among those that a process met lately, which costs less than to send texts between tasks.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql.functions import arrow_udf
 
 from lapsewise.llm.token_ids import encode_batch, gathered, tokenizer, tokenizer_path
 from lapsewise.llm.words import mixed, string_buffers
+from lapsewise.llm.workspace import kept
 
 VOCABULARY = "byte_bpe_50k.json"
 # Hashing needs several arrays of eight bytes for each byte of a batch.
@@ -155,6 +156,7 @@ def with_ids(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
         for row, end in _batches(np.diff(offsets), BATCH_BYTES):
             own = offsets[row : end + 1]
             ids, counts = encode_chunked(held.value, own - own[0], data[own[0] : own[-1]])
+            pa.default_memory_pool().release_unused()
             ends = np.concatenate([[0], np.cumsum(counts * 4)]).astype(np.int32)
             found.append(pa.BinaryArray.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4"))]))
         return pa.concat_arrays(found) if found else pa.array([], pa.binary())
@@ -176,8 +178,11 @@ def with_text(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
 
 def round_trip_report(documents: DataFrame) -> DataFrame:
-    """doc_id, number of ids, and digests of the ids and of the text decoded from them."""
-    encoded = with_ids(documents.select("doc_id", "text")).drop("text")
+    """doc_id, number of ids, and digests of the ids and of the text decoded from them.
+
+    The ids are written in between: a task that encodes and decodes at once holds two Python processes.
+    """
+    encoded = kept(with_ids(documents.select("doc_id", "text")).drop("text"), "ids")
     return with_text(encoded).select(
         "doc_id", F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

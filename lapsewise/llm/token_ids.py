@@ -2,7 +2,7 @@
 
 Tokenizers of the ``tokenizers`` library that split at white space and between letters and marks give a
 text the ids of its words one after the other, so a batch is cut before its blanks and
-line ends, and only the words that this process has not met before, with or without the marks after them, are encoded. Texts with longer
+line ends, and only the words that this process has not met lately, with or without the marks after them, are encoded. Texts with longer
 runs of white space, which some tokenizers encode as a whole, or with added tokens are encoded in one piece.
 """
 
@@ -10,16 +10,16 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 8 << 20
-KNOWN_WORDS = 1 << 20
+BATCH_BYTES = 2 << 20
+KNOWN_WORDS = 1 << 18
 _WHITE = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _MARKED = re.compile(r"(.*[^\W\d_])([!-&(-/:-@\[-`{-~]+)", re.DOTALL)
 _WHOLE = rf"{_WHITE}{{3}}|{_WHITE}{{2}}$|\x00"
@@ -30,6 +30,11 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def id_width(definition: str, end_id: int) -> int:
+    """Bytes that hold any id of the vocabulary and ``end_id``: 2 or 4."""
+    return 2 if max(end_id, *tokenizer(definition).get_vocab().values()) < 1 << 16 else 4
+
+
 @lru_cache(maxsize=2)
 def tokenizer(definition: str):
     """The tokenizer of a JSON definition, once per process."""
@@ -40,40 +45,39 @@ def tokenizer(definition: str):
 
 
 class KnownWords:
-    """Ids of the words met so far: at most about KNOWN_WORDS and those of one batch, then it starts anew."""
+    """Ids of the words met last, about 2 * KNOWN_WORDS and those of one batch at most.
 
-    def __init__(self, own):
-        self.own = own
-        self.forget()
+    Words are held in two halves. One that occurs again moves to the newer half; when that
+    is full, the older half is forgotten, so frequent words stay known and memory stays bounded.
+    """
 
-    def forget(self) -> None:
-        self.index, self.ids, self.ends = {}, array("I"), array("q", [0])
+    def __init__(self, own):
+        self.own, self.newer, self.older = own, {}, {}
 
     def look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(ids of all known words, where those of each of ``words`` start, how many they are); ``words`` don't repeat."""
-        if len(self.index) > KNOWN_WORDS:
-            self.forget()
-        at = np.fromiter((self.index.get(w, -1) for w in words), np.int64, len(words))
-        unknown = np.flatnonzero(at < 0)
-        new = [words[i] for i in unknown]
+        """(ids of ``words``, where those of each start, how many they are); ``words`` don't repeat."""
+        if len(self.newer) > KNOWN_WORDS:
+            self.newer, self.older = {}, self.newer
+        newer, older = self.newer, self.older
+        new = [w for w in words if w not in newer]
+        newer.update((w, older[w]) for w in new if w in older)
+        new = [w for w in new if w not in older]
         marked = {w: m.groups() for w in new if (m := _MARKED.fullmatch(w))}
-        parts = dict.fromkeys(part for w in new for part in marked.get(w, (w,)))
-        self._learn([part for part in parts if part not in self.index])
-        for word, (own, marks) in marked.items():
-            for part in (self.index[own], self.index[marks]):
-                self.ids.extend(self.ids[self.ends[part] : self.ends[part + 1]])
-            self.index[word] = len(self.ends) - 1
-            self.ends.append(len(self.ids))
-        at[unknown] = np.fromiter(map(self.index.__getitem__, new), np.int64, len(new))
-        ends = np.array(self.ends)
-        return np.array(self.ids, np.uint32), ends[at], ends[at + 1] - ends[at]
+        parts = dict.fromkeys(w for w in new if w not in marked)
+        for both in marked.values():
+            parts.update(dict.fromkeys(both))
+        self._learn([part for part in parts if part not in newer])
+        newer.update((w, newer[own] + newer[marks]) for w, (own, marks) in marked.items())
+        found = list(map(newer.__getitem__, words))
+        counts = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        return np.frombuffer(b"".join(found), np.uint32), np.cumsum(counts) - counts, counts
 
     def _learn(self, parts: list[str]) -> None:
-        self.index.update(zip(parts, range(len(self.index), len(self.index) + len(parts))))
         for i in range(0, len(parts), 2000):
-            for encoded in self.own.encode_batch_fast(parts[i : i + 2000], add_special_tokens=False):
-                self.ids.extend(encoded.ids)
-                self.ends.append(len(self.ids))
+            some = parts[i : i + 2000]
+            for part, encoded in zip(some, self.own.encode_batch_fast(some, add_special_tokens=False)):
+                ids = encoded.ids
+                self.newer[part] = pack(f"{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=2)
@@ -120,6 +124,7 @@ def encode_texts(definition: str, texts: pa.Array, end_id: int) -> Iterator[tupl
         done = sizes[row - 1] if row else 0
         end = min(len(texts), max(row + 1, int(np.searchsorted(sizes, done + BATCH_BYTES, "right"))))
         ids, counts = encode_batch(definition, texts.slice(row, end - row))
+        pa.default_memory_pool().release_unused()
         ids = np.insert(ids, np.cumsum(counts), end_id)
         yield row, ids, np.concatenate([[0], np.cumsum(counts + 1)])
         row = end

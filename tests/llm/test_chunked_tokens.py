@@ -7,7 +7,7 @@ import random
 
 import numpy as np
 
-from lapsewise.llm import chunked_tokens
+from lapsewise.llm import chunked_tokens, token_ids
 from lapsewise.llm.chunked_tokens import round_trip_report, with_ids, with_text
 
 
@@ -58,3 +58,27 @@ def test_repeated_rows_extra_columns_and_empty_table(spark):
     assert with_ids(rows).columns == ["doc_id", "text", "ids"]
     assert sorted(r["n_tokens"] for r in round_trip_report(rows).collect()) == [0, 2, 2]
     assert round_trip_report(rows.limit(0)).collect() == []
+
+
+def test_frequent_words_stay_known_in_bounded_memory(monkeypatch):
+    definition = chunked_tokens._definition(None)
+    own, encoded = chunked_tokens.tokenizer(definition), []
+
+    class Counted:
+        def encode_batch_fast(self, words, add_special_tokens):
+            encoded.extend(words)
+            return own.encode_batch_fast(words, add_special_tokens=add_special_tokens)
+
+    monkeypatch.setattr(token_ids, "KNOWN_WORDS", 100)
+    known = token_ids.KnownWords(Counted())
+    for i in range(50):
+        words = [" often", " often,", *(f" w{i}x{j}" for j in range(30))]
+        ids, starts, counts = known.look_up(words)
+        for word, start, count in zip(words, starts, counts):
+            assert ids[start : start + count].tolist() == own.encode(word, add_special_tokens=False).ids
+    assert encoded.count(" often") == 1
+
+
+def test_no_task_of_the_report_encodes_and_decodes(spark):
+    report = round_trip_report(spark.createDataFrame([(1, "a b")], "doc_id long, text string"))
+    assert report._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
