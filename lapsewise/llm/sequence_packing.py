@@ -16,11 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
-from lapsewise.llm.token_ids import encode_texts, tokenizer_path
+from lapsewise.llm.token_ids import encode_texts, id_width, tokenizer_path
 from lapsewise.llm.workspace import kept
 
 SEQUENCE_TOKENS = 2048
@@ -33,7 +35,8 @@ _TOKENS = "part int, row long, doc_id long, n_tokens long, tail int, rank long,
 
 
 def tokenised(documents: DataFrame, definition: str, end_id: int, length: int) -> DataFrame:
-    """Ids of every text, with the task that made them and running counts inside that task."""
+    """Ids of every text, of ``id_width`` bytes each, with the task that made them and running counts inside that task."""
+    width = id_width(definition, end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, done, full, seen = TaskContext.get().partitionId(), 0, 0, np.zeros(length, np.int64)
@@ -46,17 +49,24 @@ def tokenised(documents: DataFrame, definition: str, end_id: int, length: int) -
                 rank[order] = np.arange(len(tails)) - np.searchsorted(tails[order], tails[order])
                 rank += seen[tails]
                 seen += np.bincount(tails, minlength=length)
-                data, n = ids.astype("<u4").tobytes(), len(sizes)
+                data, n = ids.astype(f"<u{width}").tobytes(), len(sizes)
                 yield pa.RecordBatch.from_pydict({
                     "part": pa.array([part] * n, pa.int32()), "row": np.arange(done, done + n), "doc_id": batch.column("doc_id").slice(row, n).cast(pa.int64()),
                     "n_tokens": sizes, "tail": tails.astype(np.int32), "rank": rank, "full_before": full + np.cumsum(whole) - whole,
-                    "ids": pa.array([data[4 * a : 4 * b] for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
+                    "ids": pa.array([data[width * a : width * b] for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
                 })
                 done, full = done + n, full + int(whole.sum())
 
     return kept(documents.select("doc_id", "text").mapInArrow(encode, _TOKENS), "tokens")
 
 
+def _widened(ids: pa.Array) -> pa.Array:
+    """Ids of 2 bytes as ids of 4."""
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(ids).to_numpy())]).astype(np.int32)
+    wide = np.frombuffer(b"".join(ids.to_pylist()), "<u2").astype("<u4")
+    return pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends * 2), pa.py_buffer(wide)])
+
+
 def _best_pattern(prices: np.ndarray, lengths: np.ndarray, room: int) -> tuple[float, np.ndarray]:
     """The multiset of ``lengths`` (ascending) within ``room`` of highest total price."""
     value, last = np.zeros(room + 1), np.full(room + 1, -1)
@@ -156,7 +166,8 @@ def packed_pieces(documents: DataFrame, vocabulary: str | None = None, end_id: i
     leave no gap in a sequence. ``vocabulary`` is the path of a ``tokenizers`` JSON file.
     """
     with open(vocabulary or tokenizer_path(VOCABULARY), encoding="utf-8") as source:
-        tokens = tokenised(documents, source.read(), end_id, length)
+        definition = source.read()
+    tokens, width = tokenised(documents, definition, end_id, length), id_width(definition, end_id)
     spark = documents.sparkSession
     slim = tokens.drop("ids")
     counts = slim.groupBy("part", "tail").agg(F.count("*").alias("n"))
@@ -188,8 +199,8 @@ def packed_pieces(documents: DataFrame, vocabulary: str | None = None, end_id: i
                        (F.col("full_base") + F.col("full_before") + F.col("k") + patterned + cut).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
 
     placed = whole.unionByName(laid).unionByName(full).join(tokens.select("part", "row", "doc_id", "n_tokens", "ids"), ["part", "row"])
-    ids = F.substring("ids", (F.col("start") * 4 + 1).cast("int"), (F.col("length") * 4).cast("int"))
-    return placed.select("doc_id", "start", "length", ids.alias("ids"), F.col("n_tokens").alias("doc_tokens"), "sequence_id", "offset")
+    ids = F.substring("ids", (F.col("start") * width + 1).cast("int"), (F.col("length") * width).cast("int"))
+    return placed.select("doc_id", "start", "length", (arrow_udf(_widened, "binary")(ids) if width == 2 else ids).alias("ids"), F.col("n_tokens").alias("doc_tokens"), "sequence_id", "offset")
 
 
 def packing_report(documents: DataFrame) -> DataFrame:

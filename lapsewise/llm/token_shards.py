@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewise.llm.token_ids import encode_texts, tokenizer, tokenizer_path
+from lapsewise.llm.token_ids import encode_texts, id_width, tokenizer_path
 from lapsewise.llm.words import mixed
 from lapsewise.llm.workspace import kept, new_folder
 
@@ -46,7 +46,7 @@ def write_shards(documents: DataFrame, folder: str, definition: str, end_id: int
     """
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // SHARD_BYTES))
-    width = 2 if max(tokenizer(definition).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+    width = id_width(definition, end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _open_folder(folder)
@@ -179,7 +179,7 @@ def stored_documents(documents: DataFrame, vocabulary: str | None = None, end_id
     """
     with open(vocabulary or tokenizer_path(VOCABULARY), encoding="utf-8") as source:
         definition = source.read()
-    width = 2 if max(tokenizer(definition).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+    width = id_width(definition, end_id)
     folder = new_folder(documents.sparkSession, "shards")
     entries = write_shards(documents, folder, definition, end_id)
     index, buckets = build_index(entries)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from lapsewise.llm.sequence_packing import choose_patterns, packed_pieces
+from lapsewise.llm.sequence_packing import choose_patterns, packed_pieces, tokenised
 from lapsewise.llm.token_ids import tokenizer_path
 
 
@@ -57,3 +57,14 @@ def test_patterns_use_no_piece_twice():
     assert used and all((lengths * p).sum() <= 512 for _, p in used)
     assert (sum(n * p for n, p in used) <= counts).all()
     assert sum(n * (lengths * p).sum() for n, p in used) > 0.99 * (lengths * counts).sum()
+
+
+@pytest.mark.parametrize("end_id, width", [(1, 2), (70_000, 4)])
+def test_ids_move_between_tasks_as_narrow_as_they_can(spark, end_id, width):
+    frame = spark.createDataFrame([(1, "some words"), (2, "word " * 3000)], "doc_id long, text string")
+    with open(tokenizer_path("word_bpe_49k.json"), encoding="utf-8") as source:
+        moved = tokenised(frame, source.read(), end_id, 2048).collect()
+    assert all(len(r["ids"]) == width * r["n_tokens"] for r in moved)
+    pieces = packed_pieces(frame, end_id=end_id).collect()
+    assert sum(np.frombuffer(p["ids"], "<u4").tolist().count(end_id) for p in pieces) == 2
+    assert all(len(p["ids"]) == 4 * p["length"] for p in pieces)
