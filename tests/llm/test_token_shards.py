@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import os
+import random
 import zlib
 
 import numpy as np
@@ -10,7 +12,8 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from lapsewise.llm.token_ids import encode_texts, tokenizer_path
+from lapsewise.llm import token_ids
+from lapsewise.llm.token_ids import KnownWords, encode_batch, encode_texts, tokenizer, tokenizer_path
 from lapsewise.llm.token_shards import perfect_hash, slots_of, stored_report
 
 ODD = [None, "", " ", "\n", "a", " a", "a  b", "a   b", "a \n\n b", "tail  ", "tail \n", "tail ", "\t\tx\ty", "It's  we'll  no　　", "é é ́x İΣ ΑΣ.", "<|endoftext|> a<|endoftext|>b",
@@ -26,6 +29,37 @@ def test_pieces_give_the_ids_of_whole_texts(name):
             assert ids[ends[i] : ends[i + 1]].tolist() == own.encode(text or "", add_special_tokens=False).ids + [7], repr(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_letters_marks_and_white_space_in_any_order(name):
+    # Texts made up for the test.
+    path, draw = tokenizer_path(name), random.Random(1)
+    signs = [*"aAbZé×÷çзЗ.,'’-  \n\t!1²İΣßſ̸中🙂\x00", "'s", "'ll", " the", "Ж, ", "longer" * 4]
+    own, texts = Tokenizer.from_file(path), ["".join(draw.choices(signs, k=draw.randint(1, 8))) for _ in range(5000)]
+    [(_, ids, ends)] = encode_texts(open(path, encoding="utf-8").read(), pa.array(texts), 7)
+    want = [e.ids + [7] for e in own.encode_batch(texts, add_special_tokens=False)]
+    assert [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])] == want
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_word_is_encoded_once_whatever_marks_follow(name, monkeypatch):
+    with open(tokenizer_path(name), encoding="utf-8") as source:
+        definition = source.read()
+    own, encoded = tokenizer(definition), []
+
+    class Counted:
+        def encode_batch_fast(self, texts, add_special_tokens):
+            encoded.extend(texts)
+            return own.encode_batch_fast(texts, add_special_tokens=add_special_tokens)
+
+    known = KnownWords(Counted())
+    monkeypatch.setattr(token_ids, "_known_words", lambda _: known)
+    # Words made up for the test.
+    words = ["".join(w) for w in itertools.islice(itertools.product("abcdefghijklmnopqrstuvwxyz", repeat=4), 300_000)]
+    for marks in (" ", ", ", "; "):
+        encode_batch(definition, pa.array([" " + marks.join(words) + marks.strip()], pa.large_string()))
+    assert sum(map(len, encoded)) < 2.5 * sum(map(len, words))
+
+
 def test_round_trip(spark):
     own = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet")
